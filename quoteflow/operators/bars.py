@@ -33,7 +33,8 @@ def latest_per_window(ticks: DataFrame, width: str = "60 seconds",
     return out.select(*cols, "trade_date", F.col("w.start").alias("window_start"))
 
 
-def _bar_from_latest(latest: DataFrame) -> DataFrame:
+def bar_from_latest(latest: DataFrame) -> DataFrame:
+    """Bar columns (without interval amounts) from latest-tick rows."""
     return latest.select(
         "code", "window_start", "name", "source", "event_time", "trade_date",
         trade_time("event_time").alias("trade_time"), "pre_close", "open", "high", "low",
@@ -55,15 +56,24 @@ def cumulative_to_delta(bars: DataFrame, cols=(("vol_day", "vol"), ("amt_day", "
     return bars
 
 
+BAR_INPUT = ["seq", "code", "name", "source", "pre_close", "open", "high", "low", "price",
+             "vol_day", "amt_day", "event_time", "trade_date"]
+
+
+def latest_for_bars(ticks: DataFrame, width: str) -> DataFrame:
+    """Latest tick per code and window, carrying only what a bar needs."""
+    return latest_per_window(ticks.select(*BAR_INPUT), width, keys=("code",))
+
+
 def minute_bars(ticks: DataFrame, width: str = "60 seconds") -> DataFrame:
     """Latest quote per code and window plus volume and amount since the previous bar."""
-    bars = _bar_from_latest(latest_per_window(ticks, width, keys=("code",)))
+    bars = bar_from_latest(latest_for_bars(ticks, width))
     return cumulative_to_delta(bars).select(*BAR_COLUMNS)
 
 
 def snapshots(ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
     """Latest quote per code and window; interval volume and amount are 0."""
-    bars = _bar_from_latest(latest_per_window(ticks, width, keys=("code",)))
+    bars = bar_from_latest(latest_for_bars(ticks, width))
     return (bars.withColumn("vol", F.lit(0).cast("long")).withColumn("amt", F.lit(0).cast("long"))
             .select(*BAR_COLUMNS))
 
@@ -106,7 +116,7 @@ def change_metrics_from_latest(latest: DataFrame, scale: int = 2) -> DataFrame:
 def stock_change_metrics(stock_ticks: DataFrame, width: str = "60 seconds",
                          scale: int = 2) -> DataFrame:
     """Per stock and window, change against the previous close (A6)."""
-    return change_metrics_from_latest(latest_per_window(stock_ticks, width, keys=("code",)), scale)
+    return change_metrics_from_latest(latest_for_bars(stock_ticks, width), scale)
 
 
 def price_range(stock_ticks: DataFrame, width: str = "2 seconds") -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numeric import to_price
-from quoteflow.functions.times import DAY_MS, LOCAL_OFFSET_MS, local_clock_ms, local_date
+from quoteflow.functions.times import (
+    DAY_MS, LOCAL_OFFSET_MS, local_clock_ms, local_date, local_time_of_day_ms)
 from quoteflow.schemas import TICK_COLUMNS
 
 STOCK_STREAM_IDS = ("MD002", "010")
@@ -32,6 +33,21 @@ def filter_session(raw: DataFrame, open_hhmm: str = "09:30", close_hhmm: str = "
     return raw.filter(cond)
 
 
+def filter_session_time(raw: DataFrame, time_col: str, open_hhmm: str = "09:30",
+                        close_hhmm: str = "15:00") -> DataFrame:
+    """P1 on an event-time (timestamp) column, e.g. a stream's watermarked one."""
+    tod = local_time_of_day_ms(time_col)
+    return raw.filter(F.col(time_col).isNotNull() & (tod > local_clock_ms(open_hhmm))
+                      & (tod < local_clock_ms(close_hhmm)))
+
+
+def filter_kind(raw: DataFrame, kind: str | None) -> DataFrame:
+    """Keep messages of one instrument kind ('stock', 'index') or of both (None)."""
+    ids = {"stock": STOCK_STREAM_IDS, "index": INDEX_STREAM_IDS}.get(
+        kind, STOCK_STREAM_IDS + INDEX_STREAM_IDS)
+    return raw.filter(F.col("md_stream_id").isin(*ids))
+
+
 def filter_valid_prices(raw: DataFrame) -> DataFrame:
     """Drop a message whose last, high, low or open price is null or 0 (P2).
 
@@ -50,12 +66,14 @@ def instrument_kind() -> F.Column:
             .when(sid.isin(*INDEX_STREAM_IDS), F.lit("index")))
 
 
-def normalize_quotes(raw: DataFrame) -> DataFrame:
+def normalize_quotes(raw: DataFrame, time_col: str | None = None) -> DataFrame:
     """Rename, convert prices to decimals and tag exchange and kind (P3).
 
-    The closing price and the phase code are not carried.
+    The closing price and the phase code are not carried. `time_col` names an
+    existing event-time column (a stream's watermarked one); by default the
+    event time is derived from quote_time.
     """
-    event_time = F.timestamp_millis("quote_time")
+    event_time = F.col(time_col) if time_col else F.timestamp_millis("quote_time")
     return raw.select(
         F.col("msg_id").alias("seq"),
         instrument_kind().alias("kind"),
@@ -104,10 +122,20 @@ def clean_ticks(raw: DataFrame, kind: str | None = None, open_hhmm: str = "09:30
     """
     valid = filter_valid_prices(filter_session(raw.filter(F.col("security_id").isNotNull()),
                                                open_hhmm, close_hhmm))
-    if kind == "stock":
-        valid = valid.filter(F.col("md_stream_id").isin(*STOCK_STREAM_IDS))
-    elif kind == "index":
-        valid = valid.filter(F.col("md_stream_id").isin(*INDEX_STREAM_IDS))
-    else:
-        valid = valid.filter(F.col("md_stream_id").isin(*(STOCK_STREAM_IDS + INDEX_STREAM_IDS)))
-    return normalize_quotes(valid).select(*TICK_COLUMNS)
+    return normalize_quotes(filter_kind(valid, kind)).select(*TICK_COLUMNS)
+
+
+def clean_tick_stream(raw: DataFrame, kind: str | None = None, delay: str = "2 seconds",
+                      open_hhmm: str = "09:30", close_hhmm: str = "15:00") -> DataFrame:
+    """clean_ticks for a stream, with the event-time watermark set (T1).
+
+    The watermark trails the greatest event time seen by `delay` and is set
+    on the raw messages. Spark moves the filters that do not read the event
+    time below the watermark; the session filter reads it and stays above,
+    so a message outside the session still advances event time.
+    """
+    timed = raw.withColumn("_event_time", F.timestamp_millis("quote_time")) \
+        .withWatermark("_event_time", delay)
+    valid = filter_session_time(timed, "_event_time", open_hhmm, close_hhmm)
+    valid = filter_kind(filter_valid_prices(valid.filter(F.col("security_id").isNotNull())), kind)
+    return normalize_quotes(valid, "_event_time").select(*TICK_COLUMNS)

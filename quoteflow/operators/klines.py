@@ -70,7 +70,11 @@ def period_klines(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> Da
     All requested periods are combined in one aggregation, so the day candles
     are shuffled once whatever the number of periods.
     """
-    fanned = fan_out_periods(day, calendar, periods)
+    return combine_period(fan_out_periods(day, calendar, periods))
+
+
+def combine_period(fanned: DataFrame) -> DataFrame:
+    """Period candles from day candles already tagged with (k_type, period_start)."""
     first = F.min_by(F.struct("open", "pre_close"), F.col("trade_date"))
     last = F.max_by(F.struct("trade_date", "name", "close", "updated_at"), F.col("trade_date"))
     out = fanned.groupBy("code", "k_type", "period_start").agg(

@@ -81,10 +81,13 @@ def chain_levels(daily: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
     and cap (pre_sector_nego_cap). The base of a day is the level of the
     calendar's previous trading day if the sector has a row then, else `base`.
     The fold runs per sector over its list of days, which is bounded by the
-    length of the calendar, not by the quote volume.
+    length of the calendar, not by the quote volume. An optional `given`
+    column supplies a day's level directly (a close already stored).
     """
+    if "given" not in daily.columns:
+        daily = daily.withColumn("given", F.lit(None).cast(LEVEL))
     days = daily.groupBy("sector_code").agg(F.array_sort(F.collect_list(
-        F.struct("trade_date", "last_trade_date", "value", "cap"))).alias("days"))
+        F.struct("trade_date", "last_trade_date", "value", "cap", "given"))).alias("days"))
     out_type = f"array<struct<trade_date:date,base:{LEVEL},level:{LEVEL}>>"
     zero = F.struct(F.lit(None).cast("date").alias("prev_date"),
                     F.lit(None).cast(LEVEL).alias("prev_level"),
@@ -93,7 +96,7 @@ def chain_levels(daily: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
     def step(acc, d):
         b = F.when(acc["prev_date"] == d["last_trade_date"], acc["prev_level"]) \
             .otherwise(F.lit(base).cast(LEVEL))
-        level = ratio(b * d["value"], d["cap"])
+        level = F.coalesce(d["given"], ratio(b * d["value"], d["cap"]))
         row = F.struct(d["trade_date"].alias("trade_date"), b.alias("base"),
                        level.alias("level"))
         return F.struct(d["trade_date"].alias("prev_date"), level.alias("prev_level"),

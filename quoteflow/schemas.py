@@ -49,3 +49,20 @@ PERIOD_START_COLUMN = {
 }
 
 STORE_COLUMNS = ["store", "row_key", "payload"]
+
+
+BAR_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("name", T.StringType()), T.StructField("source", T.StringType()),
+    T.StructField("event_time", T.TimestampType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("trade_time", T.LongType()),
+] + [T.StructField(c, PRICE) for c in ("pre_close", "open", "high", "low", "close")] + [
+    T.StructField(c, T.LongType()) for c in ("vol", "amt", "vol_day", "amt_day")])
+
+KLINE_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("k_type", T.StringType()),
+    T.StructField("period_start", T.DateType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("name", T.StringType()),
+] + [T.StructField(c, PRICE) for c in ("pre_close", "open", "high", "low", "close")] + [
+    T.StructField("vol", T.LongType()), T.StructField("amt", T.LongType()),
+    T.StructField("avg_price", PRICE), T.StructField("updated_at", T.TimestampType())])
