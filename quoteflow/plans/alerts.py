@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteflow.functions.times import local_date
 
 from quoteflow.operators import alerts as A
 from quoteflow.plans import quotes as Q
@@ -42,6 +45,20 @@ def market_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            turnover_alerts_job(spark, data_dir))
 
 
+def alert_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market alert as one outbox notification; a rerun adds nothing."""
+    from quoteflow.operators import store as ST
+    from quoteflow.session import run_folder
+    from quoteflow.streaming.alert_jobs import ALERT_KEY, ALERT_PARTITIONS, read_outbox
+    path = f"{run_folder(spark, 'alert_outbox')}/outbox"
+    alerts = market_alerts_job(spark, data_dir)
+    rows = A.alert_outbox(alerts).withColumn(
+        "day", F.date_format(local_date("window_start"), "yyyyMMdd"))
+    for _ in range(2):
+        ST.merge_into(spark, path, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
+    return read_outbox(spark, path)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
