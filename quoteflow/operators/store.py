@@ -21,6 +21,19 @@ from pyspark.sql import types as T
 DELETED = "_deleted"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint is written to the shared checkpoint folder, so the result
+    survives the loss of executors. Without the persist, writing the
+    checkpoint would compute the plan a second time.
+    """
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,7 +78,11 @@ def _touched_filter(batch: DataFrame, partition_cols: list[str]):
 
 
 def _write(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]):
-    (df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+    # Range partitioning on (partition columns, key): a large day is spread
+    # over several tasks, and each file covers a contiguous, sorted key range,
+    # so Parquet min/max statistics serve key-range scans.
+    (df.repartitionByRange(*partition_cols, *sort_cols)
+     .sortWithinPartitions(*partition_cols, *sort_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -97,9 +114,10 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
     Partition columns must be functions of the key.
     """
     batch = latest_per_key(batch, key_cols, version_cols) \
-        .withColumn(DELETED, F.lit(False)).checkpoint(eager=True)
+        .withColumn(DELETED, F.lit(False)).persist()
     cond, parts = _touched_filter(batch, partition_cols)
     if not parts:
+        batch.unpersist()
         return
     cols = [c for c in batch.columns if c != DELETED]
     old = _stored_partitions(spark, path, cond, cols, batch.schema)
@@ -117,7 +135,10 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
             merged.select(*key_cols), key_cols, "left_anti"))
     else:
         merged = old.join(batch.select(*key_cols), key_cols, "left_anti").unionByName(batch)
-    _write(merged.checkpoint(eager=True), path, partition_cols, key_cols)
+    # The merged partitions are read from the table they replace, so the
+    # lineage is cut with a reliable checkpoint before overwriting.
+    _write(materialize(merged), path, partition_cols, key_cols)
+    batch.unpersist()
 
 
 def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str],
@@ -130,7 +151,7 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[
     raw = _read_raw(spark, path, schema)
     if raw is None:
         return
-    keys = keys.select(*key_cols, *partition_cols).distinct().checkpoint(eager=True)
+    keys = materialize(keys.select(*key_cols, *partition_cols).distinct())
     cond, parts = _touched_filter(keys, partition_cols)
     if not parts:
         return
@@ -138,4 +159,4 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[
     hit = keys.select(*key_cols).withColumn("_hit", F.lit(True))
     marked = old.join(hit, key_cols, "left").withColumn(
         DELETED, F.col(DELETED) | F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
-    _write(marked.select(*raw.columns).checkpoint(eager=True), path, partition_cols, key_cols)
+    _write(materialize(marked.select(*raw.columns)), path, partition_cols, key_cols)

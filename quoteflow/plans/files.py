@@ -13,6 +13,11 @@ def read_snapshot_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.parse_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))
 
 
+def snapshot_line_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot lines set aside because they are empty or lack 13 fields."""
+    return ST.quarantined_lines(read_table(spark, data_dir, "snapshot_lines"))
+
+
 def snapshot_file_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.snapshot_file_metrics(read_table(spark, data_dir, "snapshot_lines"))
 
@@ -73,3 +78,8 @@ FROM (SELECT file_name, line_no, {_f(2)} AS security_id, {_f(3)} AS symbol,
 WHERE tpd IS NOT NULL AND tpd <> 0 AND hpd IS NOT NULL AND hpd <> 0 AND lpd IS NOT NULL
   AND lpd <> 0 AND opd IS NOT NULL AND opd <> 0
 """
+
+SNAPSHOT_LINE_QUARANTINE_SQL = """
+SELECT file_name, line_no, line FROM snapshot_lines
+WHERE trim(line, ' ' || chr(9)) = '' OR len(string_split(line, '|')) <> 13
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators import publish as PB
 from quoteflow.operators import snapshot_store as SS
 from quoteflow.operators import store as ST
+from quoteflow.operators.store import materialize
 from quoteflow.operators.klines import period_to_date
 from quoteflow.plans import klines as PK
 from quoteflow.plans import quotes as Q
@@ -42,9 +43,10 @@ def upsert_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshot rows upserted into a store (each day its own partition), then a
     repeated batch; the store's content is returned."""
     path = f"{run_folder(spark, 'upsert_snapshots')}/snapshots"
-    rows = snapshot_rows_job(spark, data_dir)
+    rows = snapshot_rows_job(spark, data_dir).persist()
     SS.upsert_snapshots(spark, path, rows)
     SS.upsert_snapshots(spark, path, rows)
+    rows.unpersist()
     return SS.read_store(spark, path)
 
 
@@ -69,7 +71,7 @@ def delete_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     day_keys = stored.filter(F.substring("row_key", -14, 8) == "20251231").select("row_key")
     absent = stored.select(F.concat(F.expr("substring(row_key, 1, length(row_key) - 14)"),
                                     F.lit("20251231150000")).alias("row_key")).distinct()
-    keys = day_keys.unionByName(absent).checkpoint(eager=True)
+    keys = materialize(day_keys.unionByName(absent))
     SS.delete_snapshots(spark, path, keys)
     SS.delete_snapshots(spark, path, keys)
     return SS.read_store(spark, path)
@@ -102,11 +104,12 @@ def archive_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines written to subject/day folders (then one day rewritten) and read back."""
     path = f"{run_folder(spark, 'write_archive')}/archive"
-    lines = archive_lines_job(spark, data_dir)
+    lines = archive_lines_job(spark, data_dir).persist()
     PB.write_archive(lines, path)
     first_day = lines.agg(F.min("day")).first()[0]
     if first_day is not None:
         PB.write_archive(lines.filter(F.col("day") == first_day), path)
+    lines.unpersist()
     return PB.read_archive(spark, path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from quoteflow.operators import alerts as A
 from quoteflow.operators import store as ST
+from quoteflow.operators.store import materialize
 from quoteflow.operators.bars import change_metrics_from_latest, latest_for_bars, price_range
 from quoteflow.operators.clean import (
     clean_tick_stream, filter_kind, filter_session, filter_valid_prices)
@@ -36,7 +37,7 @@ class AlertBatch:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        alerts = self.build(df.checkpoint(eager=True)).checkpoint(eager=True)
+        alerts = materialize(self.build(materialize(df)))
         if alerts.isEmpty():
             return
         ST.merge_into(spark, self.alerts_path, _with_day(alerts), ALERT_KEY, ALERT_PARTITIONS)
@@ -126,7 +127,7 @@ class LateRowBatch:
         spark = raw.sparkSession
         timed = filter_kind(filter_valid_prices(raw.filter(F.col("security_id").isNotNull())),
                             self.kind).filter(F.col("quote_time").isNotNull())
-        timed = timed.checkpoint(eager=True)
+        timed = materialize(timed)
         maxima = ST.read_keyed(spark, f"{self.root}/batch_max", BATCH_MAX_SCHEMA)
         wm = None
         if maxima is not None:
