@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numeric import ratio
+from quoteflow.operators.store import materialize
 from quoteflow.schemas import KLINE_COLUMNS, KLINE_DAY, PERIOD_START_COLUMN
 
 
@@ -129,7 +130,11 @@ def merge_period_history(today: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def all_klines(bars: DataFrame, calendar: DataFrame, periods=("2", "3")) -> DataFrame:
-    """Day candles plus the requested period candles (A14, A15)."""
-    day = day_klines(bars, calendar)
+    """Day candles plus the requested period candles (A14, A15).
+
+    The day candles feed both outputs; they are materialized once (one row
+    per code and day) so the bars are not computed twice.
+    """
+    day = materialize(day_klines(bars, calendar))
     return day.select(*KLINE_COLUMNS).unionByName(
         period_klines(day, calendar, periods).select(*KLINE_COLUMNS))

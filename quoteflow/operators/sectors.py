@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numeric import ratio
 from quoteflow.functions.times import trade_time
 from quoteflow.operators.bars import cumulative_to_delta
+from quoteflow.operators.store import materialize
 from quoteflow.schemas import BAR_COLUMNS
 
 BASE_LEVEL = 1000
@@ -149,20 +150,24 @@ def sector_bars(values: DataFrame, bases: DataFrame, base: int = BASE_LEVEL) ->
 
 def sector_minute_bars(stock_bars: DataFrame, members: DataFrame, calendar: DataFrame,
                        base: int = BASE_LEVEL) -> DataFrame:
-    """One-minute sector index bars, chained day to day (A9)."""
-    values = sector_market_value(stock_bars, members)
+    """One-minute sector index bars, chained day to day (A9).
+
+    The per-window sector values feed both the day chain and the bars; they
+    are materialized once (one row per sector and window).
+    """
+    values = materialize(sector_market_value(stock_bars, members))
     return sector_bars(values, sector_bases(values, calendar, base), base)
 
 
 def sector_snapshots(stock_snaps: DataFrame, stock_bars: DataFrame, members: DataFrame,
                      calendar: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
     """Five-second sector snapshots, based on the previous day's last minute-bar close (A8)."""
-    minute_values = sector_market_value(stock_bars, members)
+    minute_values = materialize(sector_market_value(stock_bars, members))
     chained = sector_bases(minute_values, calendar, base)
     prev = chained.select("sector_code", F.col("trade_date").alias("last_trade_date"),
                           F.col("level").alias("base"))
     cal = F.broadcast(calendar.select("trade_date", "last_trade_date"))
-    snap_values = sector_market_value(stock_snaps, members)
+    snap_values = materialize(sector_market_value(stock_snaps, members))
     days = snap_values.select("sector_code", "trade_date").distinct().join(cal, "trade_date")
     bases = days.join(prev, ["sector_code", "last_trade_date"], "left") \
         .select("sector_code", "trade_date", "base")
@@ -177,8 +182,8 @@ def chain_sector_levels(day_klines: DataFrame, members: DataFrame, calendar: Dat
         F.sum(F.col("open") * F.col("nego_cap")).cast(VALUE).alias("open_value"),
         F.sum(F.col("close") * F.col("nego_cap")).cast(VALUE).alias("value"),
         F.max("pre_sector_nego_cap").alias("cap"), F.count(F.lit(1)).alias("member_count"))
-    daily = daily.join(F.broadcast(calendar.select("trade_date", "last_trade_date")),
-                       "trade_date", "inner")
+    daily = materialize(daily.join(F.broadcast(calendar.select("trade_date", "last_trade_date")),
+                                   "trade_date", "inner"))
     chained = chain_levels(daily.select("sector_code", "trade_date", "last_trade_date", "value",
                                         "cap"), base)
     out = daily.join(chained, ["sector_code", "trade_date"], "inner")

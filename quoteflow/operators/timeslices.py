@@ -80,22 +80,28 @@ def previous_within(df: DataFrame, keys: list[str], order: list, time_col: str,
     return x.filter(F.col(NATIVE_COL)).drop(BUCKET_COL, NATIVE_COL)
 
 
-def running_count(df: DataFrame, keys: list[str], order: list, flag: Column, name: str,
-                  time_col: str, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Number of events with `flag` true at or before each event of its key, in `order`.
+def running_counts(df: DataFrame, keys: list[str], order: list, flags: dict,
+                   time_col: str, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """For each flag, the number of the key's events with that flag true at or
+    before each event, in `order` (which must start with `time_col`).
 
-    `order` must start with `time_col`. Computed per (key, bucket) and offset
-    by the totals of the key's earlier buckets.
+    Computed in one pass: running sums per (key, bucket), offset by the sums
+    of the key's earlier buckets (one row per key and bucket).
     """
-    x = df.withColumn(BUCKET_COL, bucket_of(F.col(time_col), bucket_us)) \
-        .withColumn("_flag", F.when(flag, 1).otherwise(0))
+    x = df.withColumn(BUCKET_COL, bucket_of(F.col(time_col), bucket_us))
+    for name, flag in flags.items():
+        x = x.withColumn(f"_f_{name}", F.when(flag, 1).otherwise(0))
     w_local = (Window.partitionBy(*keys, BUCKET_COL).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_local", F.sum("_flag").over(w_local))
-    totals = x.groupBy(*keys, BUCKET_COL).agg(F.sum("_flag").alias("_n"))
+    for name in flags:
+        x = x.withColumn(f"_l_{name}", F.sum(f"_f_{name}").over(w_local))
+    totals = x.groupBy(*keys, BUCKET_COL).agg(*[F.sum(f"_f_{n}").alias(f"_n_{n}") for n in flags])
     w_prev = (Window.partitionBy(*keys).orderBy(BUCKET_COL)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prev), F.lit(0)))
-    out = x.join(offsets.drop("_n"), [*keys, BUCKET_COL], "inner")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")) \
-        .drop("_flag", "_local", "_offset", "_n", BUCKET_COL)
+    offsets = totals.select(*keys, BUCKET_COL, *[
+        F.coalesce(F.sum(f"_n_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in flags])
+    out = x.join(offsets, [*keys, BUCKET_COL], "inner")
+    for name in flags:
+        out = out.withColumn(name, (F.col(f"_l_{name}") + F.col(f"_o_{name}")).cast("long"))
+    drop = [f"_{p}_{n}" for n in flags for p in ("f", "l", "o")]
+    return out.drop(*drop, BUCKET_COL)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.times import local_date
 
 from quoteflow.operators import alerts as A
+from quoteflow.operators.store import materialize
 from quoteflow.plans import quotes as Q
 from quoteflow.plans.sqltext import ratio_sql
 from quoteflow.sources.tables import read_alert_limits, read_sector_members
@@ -39,10 +40,16 @@ def turnover_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three market alerts as one table (the batch form of the alert stream)."""
-    return A.market_alerts(amplitude_alerts_job(spark, data_dir),
-                           price_change_alerts_job(spark, data_dir),
-                           turnover_alerts_job(spark, data_dir))
+    """The three market alerts as one table (the batch form of the alert stream).
+
+    Change metrics feed two alerts, so they are materialized once.
+    """
+    lim = _limits(spark, data_dir)
+    changes = materialize(Q.stock_change_metrics_job(spark, data_dir))
+    return A.market_alerts(
+        A.amplitude_alerts(Q.price_range_job(spark, data_dir), lim["amplitude_limit"]),
+        A.price_change_alerts(changes, lim["change_lower"], lim["change_upper"]),
+        A.turnover_alerts(changes, read_sector_members(spark, data_dir), lim["turnover_limit"]))
 
 
 def alert_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
