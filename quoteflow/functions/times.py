@@ -67,11 +67,12 @@ def archive_time_text(ts) -> Column:
 def parse_time(text, fmt: str) -> Column:
     """Local date-time text in `fmt` to an instant; null when it does not parse (F3).
 
-    The text is read as UTC wall-clock and shifted back by the local offset,
-    which keeps the result independent of the session time zone.
+    The text is parsed as a wall-clock time without zone and shifted back by
+    the local offset, which keeps the result independent of the session time
+    zone.
     """
-    ntz = F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
-    wall_ms = F.unix_millis(F.to_utc_timestamp(ntz.cast("timestamp"), F.current_timezone()))
+    wall = F.to_timestamp_ntz(_col(text), F.lit(fmt))
+    wall_ms = F.unix_millis(F.to_utc_timestamp(wall.cast("timestamp"), F.current_timezone()))
     return F.timestamp_millis(wall_ms - F.lit(LOCAL_OFFSET_MS))
 
 

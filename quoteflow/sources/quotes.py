@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,8 @@ TOPICS = ("sse", "szse")
 
 def avro_quote_schema() -> str:
     """Avro schema of one quote record: each of the 13 fields a union of its type and null."""
-    import json
-    types = {"StringType()": "string", "LongType()": "long", "DoubleType()": "double"}
-    fields = [{"name": f.name, "type": [types[repr(f.dataType)], "null"]}
+    avro_types = {"string": "string", "long": "long", "double": "double"}
+    fields = [{"name": f.name, "type": [avro_types[f.dataType.typeName()], "null"]}
               for f in QUOTE_FIELDS.fields]
     return json.dumps({"type": "record", "name": "Quote", "fields": fields})
 

@@ -37,6 +37,7 @@ def _ms(day: str, hhmmss: str) -> int:
 
 
 def _raw(spark, rows):
+    # Made-up quote messages for one code; only time, price and volume vary.
     full = []
     for seq, t, price, vol in rows:
         full.append((seq, "szse", "010", "000001", "AB", vol, vol * 10, 10.0, 10.0, 11.0, 9.0,
