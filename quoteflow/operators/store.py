@@ -48,12 +48,32 @@ def _with_flag(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(DELETED, T.BooleanType())])
 
 
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether the table was written by per-batch appends (batch=<id> folders)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.listStatus(hpath)
+    while status:
+        dirs = [s for s in status if s.isDirectory() and "=" in s.getPath().getName()]
+        if not dirs:
+            return False
+        if dirs[0].getPath().getName().startswith("batch="):
+            return True
+        status = fs.listStatus(dirs[0].getPath())
+    return False
+
+
 def _read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     # The table's own schema, partition columns included, so that partition
     # values keep their types (a k_type '1' stays a string).
     if not table_exists(spark, path):
         return None
-    return spark.read.option("basePath", path).schema(_with_flag(schema)).parquet(path)
+    full = _with_flag(schema)
+    if _has_batches(spark, path):
+        full = T.StructType(full.fields + [T.StructField("batch", T.LongType())])
+        return spark.read.option("basePath", path).schema(full).parquet(path).drop("batch")
+    return spark.read.option("basePath", path).schema(full).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -64,6 +84,20 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return raw.filter(~F.col(DELETED)).drop(DELETED)
 
 
+def append_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int) -> None:
+    """Add a stream's micro-batch to a keyed table without rewriting stored rows.
+
+    In append-mode streaming each key (a closed window) is emitted once, so a
+    batch only adds rows. They land in their own `batch=<id>` sub-folders; a
+    replay of the same batch after a failure overwrites exactly those folders,
+    so the table never holds a batch twice.
+    """
+    out = df.withColumn(DELETED, F.lit(False)).withColumn("batch", F.lit(batch_id).cast("long"))
+    (out.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "batch")
+     .parquet(path))
+
+
 def _touched_filter(batch: DataFrame, partition_cols: list[str]):
     """Predicate selecting the partitions a batch touches.
 

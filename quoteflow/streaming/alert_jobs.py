@@ -48,7 +48,11 @@ class AlertBatch:
 def start_alert_job(raw: DataFrame, alerts_path: str, outbox_path: str, checkpoints: str,
                     limits: dict, members: DataFrame, delay: str = "2 seconds",
                     trigger: dict | None = None) -> list:
-    """Start the amplitude, price-change and turnover alert streams."""
+    """Start the amplitude, price-change and turnover alert streams.
+
+    The two streams keep separate tables below `alerts_path` and
+    `outbox_path` (one writer per table); readers take both.
+    """
     ticks = clean_tick_stream(raw, "stock", delay)
 
     def amplitude(ranges):
@@ -64,11 +68,12 @@ def start_alert_job(raw: DataFrame, alerts_path: str, outbox_path: str, checkpoi
 
     trig = trigger or {"processingTime": "0 seconds"}
     q1 = (price_range(ticks, "2 seconds").writeStream
-          .foreachBatch(AlertBatch(alerts_path, outbox_path, amplitude))
+          .foreachBatch(AlertBatch(f"{alerts_path}/amplitude", f"{outbox_path}/amplitude",
+                                   amplitude))
           .option("checkpointLocation", f"{checkpoints}/amplitude").outputMode("append")
           .trigger(**trig).start())
     q2 = (latest_for_bars(ticks, "60 seconds").writeStream
-          .foreachBatch(AlertBatch(alerts_path, outbox_path, changes))
+          .foreachBatch(AlertBatch(f"{alerts_path}/changes", f"{outbox_path}/changes", changes))
           .option("checkpointLocation", f"{checkpoints}/changes").outputMode("append")
           .trigger(**trig).start())
     return [q1, q2]
@@ -88,16 +93,26 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()), T.StructField("day", T.StringType())])
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    df = ST.read_keyed(spark, path, ALERT_SCHEMA)
-    df = df if df is not None else spark.createDataFrame([], ALERT_SCHEMA)
-    return df.select(*A.ALERT_COLUMNS)
+STREAM_TABLES = ("amplitude", "changes")
+
+
+def _read_tables(spark, paths, schema):
+    out = spark.createDataFrame([], schema)
+    for p in paths:
+        df = ST.read_keyed(spark, p, schema)
+        if df is not None:
+            out = out.unionByName(df.select(*schema.fieldNames()))
+    return out
+
+
+def read_alerts(spark: SparkSession, path: str, streams: bool = True) -> DataFrame:
+    paths = [f"{path}/{t}" for t in STREAM_TABLES] if streams else [path]
+    return _read_tables(spark, paths, ALERT_SCHEMA).select(*A.ALERT_COLUMNS)
 
 
-def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    df = ST.read_keyed(spark, path, OUTBOX_SCHEMA)
-    df = df if df is not None else spark.createDataFrame([], OUTBOX_SCHEMA)
-    return df.drop("day")
+def read_outbox(spark: SparkSession, path: str, streams: bool = False) -> DataFrame:
+    paths = [f"{path}/{t}" for t in STREAM_TABLES] if streams else [path]
+    return _read_tables(spark, paths, OUTBOX_SCHEMA).drop("day")
 
 
 # ---------------------------------------------------------------------------
