@@ -98,17 +98,21 @@ def append_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id:
      .parquet(path))
 
 
+def _partition_key(partition_cols: list[str]) -> F.Column:
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
+                                   for c in partition_cols])
+
+
 def _touched_filter(batch: DataFrame, partition_cols: list[str]):
     """Predicate selecting the partitions a batch touches.
 
     The list of touched partitions is metadata (a few per batch: one per
-    store and day), so it is fetched to the driver to prune the scan.
+    store and day), so it is fetched to the driver. The predicate reads only
+    partition columns, so Spark prunes the scan to those folders.
     """
-    parts = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
-    conds = [reduce(lambda a, b: a & b,
-                    [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(partition_cols, p)])
-             for p in parts]
-    return (reduce(lambda a, b: a | b, conds) if conds else F.lit(False)), parts
+    parts = [r[0] for r in batch.select(_partition_key(partition_cols).alias("p"))
+             .distinct().collect()]
+    return _partition_key(partition_cols).isin(parts), parts
 
 
 def _write(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]):
@@ -194,3 +198,19 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[
     marked = old.join(hit, key_cols, "left").withColumn(
         DELETED, F.col(DELETED) | F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
     _write(materialize(marked.select(*raw.columns)), path, partition_cols, key_cols)
+
+
+def compact_batches(spark: SparkSession, source: str, target: str, schema: T.StructType,
+                    key_cols: list[str], partition_cols: list[str]) -> None:
+    """Fold a table written by per-batch appends into a fresh merged table at `target`.
+
+    For each key the row of the latest batch wins. The source is left as it
+    is; readers move to the target once it is written.
+    """
+    raw = _read_raw(spark, source, schema)
+    if raw is None:
+        return
+    full = T.StructType(_with_flag(schema).fields + [T.StructField("batch", T.LongType())])
+    rows = spark.read.option("basePath", source).schema(full).parquet(source)
+    latest = latest_per_key(rows, key_cols, ["batch"]).drop("batch")
+    _write(latest.filter(~F.col(DELETED)), target, partition_cols, key_cols)

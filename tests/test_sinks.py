@@ -87,3 +87,22 @@ def test_avro_round_trip(spark, odd_dir):
     from quoteflow.sources.tables import read_quote_ticks
     assert rows_of_spark(PSK.avro_quote_files_job(spark, odd_dir)) == \
         rows_of_spark(read_quote_ticks(spark, odd_dir))
+
+
+def test_batch_appends_replay_and_compact(spark):
+    from quoteflow.operators import store as ST
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("day", T.StringType())])
+    root = run_folder(spark, "test_append")
+    a = spark.createDataFrame([("x", 1, "20251201"), ("y", 2, "20251201")], schema)
+    b = spark.createDataFrame([("z", 3, "20251202")], schema)
+    ST.append_batch(a, f"{root}/t", ["day"], 0)
+    ST.append_batch(b, f"{root}/t", ["day"], 1)
+    ST.append_batch(b, f"{root}/t", ["day"], 1)          # a replayed batch
+    got = sorted(tuple(r) for r in ST.read_keyed(spark, f"{root}/t", schema)
+                 .select("k", "v", "day").collect())
+    assert got == [("x", 1, "20251201"), ("y", 2, "20251201"), ("z", 3, "20251202")]
+    ST.compact_batches(spark, f"{root}/t", f"{root}/c", schema, ["k"], ["day"])
+    assert sorted(tuple(r) for r in ST.read_keyed(spark, f"{root}/c", schema)
+                  .select("k", "v", "day").collect()) == got
