@@ -38,12 +38,12 @@ def local_time_of_day_ms(ts) -> Column:
 
 
 def local_date(ts) -> Column:
-    """The local calendar date of an instant (F2)."""
+    """The local calendar date of an instant."""
     return F.date_from_unix_date(_idiv(local_millis(ts), DAY_MS).cast("int"))
 
 
 def trade_time(ts) -> Column:
-    """Local time as the number yyyyMMddHHmmss (F1)."""
+    """Local time as the number yyyyMMddHHmmss."""
     d = local_date(ts)
     sec = _idiv(local_time_of_day_ms(ts), 1000)
     hh = _idiv(sec, 3600)
@@ -65,7 +65,7 @@ def archive_time_text(ts) -> Column:
 
 
 def parse_time(text, fmt: str) -> Column:
-    """Local date-time text in `fmt` to an instant; null when it does not parse (F3).
+    """Local date-time text in `fmt` to an instant; null when it does not parse.
 
     The text is parsed as a wall-clock time without zone and shifted back by
     the local offset, which keeps the result independent of the session time
@@ -85,7 +85,7 @@ def local_clock_ms(hhmm: str) -> int:
 
 
 def session_bounds(date_col, open_hhmm: str = "09:30", close_hhmm: str = "15:00"):
-    """The session's open and close instants on a local date (F4)."""
+    """The session's open and close instants on a local date."""
     day_ms = F.unix_date(_col(date_col)).cast("long") * F.lit(DAY_MS) - F.lit(LOCAL_OFFSET_MS)
     return (F.timestamp_millis(day_ms + F.lit(local_clock_ms(open_hhmm))),
             F.timestamp_millis(day_ms + F.lit(local_clock_ms(close_hhmm))))

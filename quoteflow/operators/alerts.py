@@ -1,6 +1,6 @@
 """Market alerts on stock quotes and their notification outbox.
 
-Limits are named rows of a reference table. The market scope holds one
+Limits are named rows of a limits table. The market scope holds one
 value per alert (amplitude 'zf', lower and upper change 'upDown1' and
 'upDown2', turnover 'hsl'); they are read once per run as a single row.
 """
@@ -21,7 +21,7 @@ LIMIT = "decimal(18,4)"
 
 
 def read_thresholds(limits: DataFrame, scope: str = "market") -> DataFrame:
-    """The market limits as one typed row; a missing name gives null (S6)."""
+    """The market limits as one typed row; a missing name gives null."""
     rows = limits.filter(F.col("scope") == scope)
     return rows.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).cast(LIMIT).alias(a)
                       for a, n in MARKET_LIMIT_NAMES.items()])
@@ -37,13 +37,13 @@ def _limit(v) -> F.Column:
 
 
 def alert_inputs(ticks: DataFrame) -> DataFrame:
-    """Narrow ticks to the columns the alerts read (P6)."""
+    """Narrow ticks to the columns the alerts read."""
     return ticks.select("code", "pre_close", "high", "low", F.col("price").alias("close"),
                         "event_time")
 
 
 def amplitude_alerts(ranges: DataFrame, limit) -> DataFrame:
-    """Price range within a window relative to the previous close above the limit (C1)."""
+    """Price range within a window relative to the previous close above the limit."""
     amp = ratio(F.col("high") - F.col("low"), "pre_close")
     out = ranges.withColumn("value", amp).filter(F.col("value") > _limit(limit))
     return out.withColumn("limit_value", _limit(limit))
@@ -51,7 +51,7 @@ def amplitude_alerts(ranges: DataFrame, limit) -> DataFrame:
 
 def price_change_alerts(changes: DataFrame, lower, upper,
                         width_seconds: int = 60) -> DataFrame:
-    """Change ratio strictly below the lower or above the upper limit (C2)."""
+    """Change ratio strictly below the lower or above the upper limit."""
     inc = F.col("increase")
     direction = F.when(inc < _limit(lower), F.lit("down")).when(inc > _limit(upper), F.lit("up"))
     out = changes.withColumn("direction", direction).filter(F.col("direction").isNotNull())
@@ -72,7 +72,7 @@ def float_shares(members: DataFrame) -> DataFrame:
 
 def turnover_alerts(changes: DataFrame, members: DataFrame, limit,
                     width_seconds: int = 60) -> DataFrame:
-    """Day volume relative to float shares above the limit (C3); codes without shares never alert."""
+    """Day volume relative to float shares above the limit; codes without shares never alert."""
     c = changes.withColumn("trade_date", local_date("event_time"))
     j = c.join(float_shares(members), ["code", "trade_date"], "inner")
     out = j.withColumn("value", ratio("vol_day", "shares")).filter(F.col("value") > _limit(limit))
@@ -96,7 +96,7 @@ def market_alerts(amplitude: DataFrame, price_change: DataFrame,
 
 
 def alert_outbox(alerts: DataFrame) -> DataFrame:
-    """One notification per alert with a stable id (K8).
+    """One notification per alert with a stable id.
 
     The id hashes the alert's key (type, code, previous close, window start),
     so a rerun or a replay yields the same ids and an idempotent append adds

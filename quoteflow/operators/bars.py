@@ -17,7 +17,7 @@ from quoteflow.schemas import BAR_COLUMNS, CHANGE_COLUMNS, TICK_COLUMNS
 
 def latest_per_window(ticks: DataFrame, width: str = "60 seconds",
                       keys: tuple[str, ...] = ("kind", "code")) -> DataFrame:
-    """The latest tick per key and tumbling window (A1).
+    """The latest tick per key and tumbling window.
 
     Windows are epoch-aligned and half-open. The latest tick has the greatest
     event_time; among equal times the earliest arrival (smallest seq) wins.
@@ -43,7 +43,7 @@ def bar_from_latest(latest: DataFrame) -> DataFrame:
 
 def cumulative_to_delta(bars: DataFrame, cols=(("vol_day", "vol"), ("amt_day", "amt")),
                         key: str = "code") -> DataFrame:
-    """Interval amounts from day totals: the difference to the key's previous bar that day (W1).
+    """Interval amounts from day totals: the difference to the key's previous bar that day.
 
     The first bar of a key and day gets 0. Differences span empty windows, are
     not clamped, and are null when either total is null.
@@ -79,22 +79,22 @@ def snapshots(ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
 
 
 def stock_snapshots(stock_ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
-    """Five-second stock snapshots (A2)."""
+    """Five-second stock snapshots."""
     return snapshots(stock_ticks, width)
 
 
 def index_snapshots(index_ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
-    """Five-second index snapshots (A3)."""
+    """Five-second index snapshots."""
     return snapshots(index_ticks, width)
 
 
 def stock_minute_bars(stock_ticks: DataFrame, width: str = "60 seconds") -> DataFrame:
-    """One-minute stock bars (A4)."""
+    """One-minute stock bars."""
     return minute_bars(stock_ticks, width)
 
 
 def index_minute_bars(index_ticks: DataFrame, width: str = "60 seconds") -> DataFrame:
-    """One-minute index bars (A5)."""
+    """One-minute index bars."""
     return minute_bars(index_ticks, width)
 
 
@@ -115,12 +115,12 @@ def change_metrics_from_latest(latest: DataFrame, scale: int = 2) -> DataFrame:
 
 def stock_change_metrics(stock_ticks: DataFrame, width: str = "60 seconds",
                          scale: int = 2) -> DataFrame:
-    """Per stock and window, change against the previous close (A6)."""
+    """Per stock and window, change against the previous close."""
     return change_metrics_from_latest(latest_for_bars(stock_ticks, width), scale)
 
 
 def price_range(stock_ticks: DataFrame, width: str = "2 seconds") -> DataFrame:
-    """Highest high and lowest low per code, previous close and window (A16)."""
+    """Highest high and lowest low per code, previous close and window."""
     out = (stock_ticks.groupBy("code", "pre_close", F.window("event_time", width).alias("w"))
            .agg(F.max("high").alias("high"), F.min("low").alias("low")))
     return out.select("code", "pre_close", F.col("w.start").alias("window_start"),

@@ -21,7 +21,7 @@ INDEX_STREAM_IDS = ("MD001", "900")
 
 def filter_session(raw: DataFrame, open_hhmm: str = "09:30", close_hhmm: str = "15:00",
                    date=None, time_col: str = "quote_time") -> DataFrame:
-    """Keep messages whose local time of day lies strictly between open and close (P1).
+    """Keep messages whose local time of day lies strictly between open and close.
 
     `date` (a 'yyyy-MM-dd' string) restricts the rows to one local trading day.
     """
@@ -35,7 +35,7 @@ def filter_session(raw: DataFrame, open_hhmm: str = "09:30", close_hhmm: str = "
 
 def filter_session_time(raw: DataFrame, time_col: str, open_hhmm: str = "09:30",
                         close_hhmm: str = "15:00") -> DataFrame:
-    """P1 on an event-time (timestamp) column, e.g. a stream's watermarked one."""
+    """The session filter on an event-time (timestamp) column, e.g. a stream's watermarked one."""
     tod = local_time_of_day_ms(time_col)
     return raw.filter(F.col(time_col).isNotNull() & (tod > local_clock_ms(open_hhmm))
                       & (tod < local_clock_ms(close_hhmm)))
@@ -49,7 +49,7 @@ def filter_kind(raw: DataFrame, kind: str | None) -> DataFrame:
 
 
 def filter_valid_prices(raw: DataFrame) -> DataFrame:
-    """Drop a message whose last, high, low or open price is null or 0 (P2).
+    """Drop a message whose last, high, low or open price is null or 0.
 
     Negative prices pass, and the previous close is not checked.
     """
@@ -67,7 +67,7 @@ def instrument_kind() -> F.Column:
 
 
 def normalize_quotes(raw: DataFrame, time_col: str | None = None) -> DataFrame:
-    """Rename, convert prices to decimals and tag exchange and kind (P3).
+    """Rename, convert prices to decimals and tag exchange and kind.
 
     The closing price and the phase code are not carried. `time_col` names an
     existing event-time column (a stream's watermarked one); by default the
@@ -94,17 +94,17 @@ def normalize_quotes(raw: DataFrame, time_col: str | None = None) -> DataFrame:
 
 
 def filter_stocks(ticks: DataFrame) -> DataFrame:
-    """Keep stock ticks (P4)."""
+    """Keep stock ticks."""
     return ticks.filter(F.col("kind") == "stock")
 
 
 def filter_indices(ticks: DataFrame) -> DataFrame:
-    """Keep index ticks (P5)."""
+    """Keep index ticks."""
     return ticks.filter(F.col("kind") == "index")
 
 
 def merge_exchanges(*frames: DataFrame) -> DataFrame:
-    """Union of several feeds, duplicates kept (U1)."""
+    """Union of several feeds, duplicates kept."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -113,7 +113,7 @@ def merge_exchanges(*frames: DataFrame) -> DataFrame:
 
 def clean_ticks(raw: DataFrame, kind: str | None = None, open_hhmm: str = "09:30",
                 close_hhmm: str = "15:00") -> DataFrame:
-    """Raw quote messages of both topics to typed ticks (E1).
+    """Raw quote messages of both topics to typed ticks.
 
     Drops messages without a code or time, outside the session, with a null
     or zero price, or with a stream id that is neither stock nor index. One
@@ -127,7 +127,7 @@ def clean_ticks(raw: DataFrame, kind: str | None = None, open_hhmm: str = "09:30
 
 def clean_tick_stream(raw: DataFrame, kind: str | None = None, delay: str = "2 seconds",
                       open_hhmm: str = "09:30", close_hhmm: str = "15:00") -> DataFrame:
-    """clean_ticks for a stream, with the event-time watermark set (T1).
+    """clean_ticks for a stream, with the event-time watermark set.
 
     The watermark trails the greatest event time seen by `delay` and is set
     on the raw messages. Spark moves the filters that do not read the event

@@ -27,7 +27,7 @@ def avg_price(amt="amt", vol="vol") -> F.Column:
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the previous trading day and each period's first trading day (J2).
+    """Attach the previous trading day and each period's first trading day.
 
     The calendar holds one row per trading day (a few hundred per year), a
     bound that does not grow with the quote volume, so it is broadcast.
@@ -36,7 +36,7 @@ def join_calendar(df: DataFrame, calendar: DataFrame, how: str = "inner") -> Dat
 
 
 def day_klines(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One day candle per code and trading day listed in the calendar (A11).
+    """One day candle per code and trading day listed in the calendar.
 
     Built from the day's last bar (greatest window_start): its prices, its day
     totals as volume and amount, and its event time as updated_at, so replays
@@ -55,7 +55,7 @@ def day_klines(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def fan_out_periods(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> DataFrame:
-    """Copy each day candle once per period type, tagged with the period's start (P8)."""
+    """Copy each day candle once per period type, tagged with the period's start."""
     tagged = join_calendar(day.drop("k_type", "period_start"), calendar)
     choices = F.array(*[F.struct(F.lit(p).alias("k_type"),
                                  F.col(PERIOD_START_COLUMN[p]).alias("period_start"))
@@ -66,7 +66,7 @@ def fan_out_periods(day: DataFrame, calendar: DataFrame, periods=("2", "3")) ->
 
 
 def period_klines(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> DataFrame:
-    """Period-to-date candles as of each code's last day candle in the period (A12, A13).
+    """Period-to-date candles as of each code's last day candle in the period.
 
     All requested periods are combined in one aggregation, so the day candles
     are shuffled once whatever the number of periods.
@@ -87,7 +87,7 @@ def combine_period(fanned: DataFrame) -> DataFrame:
 
 
 def period_to_date(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> DataFrame:
-    """Backfill: each period's candle as of every trading day, for the whole history (W3).
+    """Backfill: each period's candle as of every trading day, for the whole history.
 
     Running aggregates over each code's day candles within the period; a
     period's last row equals its period candle.
@@ -104,7 +104,7 @@ def period_to_date(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> D
 
 
 def period_history(day: DataFrame, start: str, end: str) -> DataFrame:
-    """Per code: max high, min low, summed volume and amount of day candles in [start, end] (A10)."""
+    """Per code: max high, min low, summed volume and amount of day candles in [start, end]."""
     rng = day.filter(F.col("trade_date").between(F.lit(start).cast("date"),
                                                  F.lit(end).cast("date")))
     return rng.groupBy("code").agg(
@@ -113,7 +113,7 @@ def period_history(day: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def merge_period_history(today: DataFrame, history: DataFrame) -> DataFrame:
-    """Combine today's candle with the period's earlier days (J4).
+    """Combine today's candle with the period's earlier days.
 
     `history` has one row per code with high, low, vol and amt of the period's
     days before today (from period_history). High and low widen, volume and
@@ -130,7 +130,7 @@ def merge_period_history(today: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def all_klines(bars: DataFrame, calendar: DataFrame, periods=("2", "3")) -> DataFrame:
-    """Day candles plus the requested period candles (A14, A15).
+    """Day candles plus the requested period candles.
 
     The day candles feed both outputs; they are materialized once (one row
     per code and day) so the bars are not computed twice.

@@ -20,7 +20,7 @@ def row_json(df: DataFrame) -> F.Column:
 
 
 def snapshot_rows(snapshots: DataFrame, store: str, time_key: str = "formatted") -> DataFrame:
-    """Key each snapshot by code and time, with the snapshot as JSON (K1).
+    """Key each snapshot by code and time, with the snapshot as JSON.
 
     The key is the code followed by the 14-digit local yyyyMMddHHmmss of the
     snapshot's event time; `time_key='epoch'` uses epoch milliseconds instead.
@@ -32,13 +32,13 @@ def snapshot_rows(snapshots: DataFrame, store: str, time_key: str = "formatted")
 
 
 def route_by_exchange(bars: DataFrame, subject: str) -> F.Column:
-    """Topic per subject and exchange: '<subject>-szse' for Shenzhen, else '<subject>-sse' (P7)."""
+    """Topic per subject and exchange: '<subject>-szse' for Shenzhen, else '<subject>-sse'."""
     return F.when(F.col("source") == "szse", F.lit(f"{subject}-szse")) \
         .otherwise(F.lit(f"{subject}-sse"))
 
 
 def topic_messages(rows: DataFrame, topic) -> DataFrame:
-    """One message per row: topic, key = code, ts = window_start, value = the row as JSON (K4)."""
+    """One message per row: topic, key = code, ts = window_start, value = the row as JSON."""
     topic_col = F.lit(topic) if isinstance(topic, str) else topic
     return rows.select(topic_col.alias("topic"), F.col("code").alias("key"),
                        F.col("window_start").alias("ts"), row_json(rows).alias("value"))
@@ -65,7 +65,7 @@ def _plain(c: str) -> F.Column:
 
 
 def archive_lines(bars: DataFrame, subject: str, with_source: bool = True) -> DataFrame:
-    """Pipe-separated archive lines of bars, with the day folder each belongs to (K5).
+    """Pipe-separated archive lines of bars, with the day folder each belongs to.
 
     Fields: local event time ('yyyy-MM-dd HH:mm:ss.f'), trade date, code,
     name, pre-close, open, high, low, close, vol, amt, day vol, day amt and,
@@ -85,7 +85,7 @@ def archive_lines(bars: DataFrame, subject: str, with_source: bool = True) -> Da
 
 def write_archive(lines: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES,
                   line_bytes: int = ARCHIVE_LINE_BYTES) -> None:
-    """Write lines as text under <subject>/<yyyyMMdd> folders (K6).
+    """Write lines as text under <subject>/<yyyyMMdd> folders.
 
     A rerun of a day replaces that day's folder only. Files roll over at
     about `file_bytes`, turned into a row limit from the average line size.

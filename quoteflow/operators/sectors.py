@@ -30,7 +30,7 @@ def dedupe_members(members: DataFrame) -> DataFrame:
 
 
 def sector_member_lists(members: DataFrame) -> DataFrame:
-    """One keyed row per sector and day with its sorted distinct member codes (S5)."""
+    """One keyed row per sector and day with its sorted distinct member codes."""
     out = members.groupBy("sector_code", "trade_date").agg(
         F.max("sector_name").alias("sector_name"),
         F.array_sort(F.collect_set("sec_code")).alias("members"),
@@ -49,7 +49,7 @@ def weighting_members(members: DataFrame, market: str = "ss") -> DataFrame:
 
 
 def join_sector_members(bars: DataFrame, members: DataFrame, market: str = "ss") -> DataFrame:
-    """Many-to-many join of stock bars to the sectors listing them that day (J1).
+    """Many-to-many join of stock bars to the sectors listing them that day.
 
     Membership grows with the number of days, so it is not broadcast by
     hint; adaptive execution broadcasts it only when its measured size is
@@ -60,7 +60,7 @@ def join_sector_members(bars: DataFrame, members: DataFrame, market: str = "ss")
 
 
 def sector_market_value(bars: DataFrame, members: DataFrame, market: str = "ss") -> DataFrame:
-    """Per sector and window: float-weighted open and close values and member day totals (A7)."""
+    """Per sector and window: float-weighted open and close values and member day totals."""
     j = join_sector_members(bars, members, market)
     out = j.groupBy("sector_code", "window_start", "trade_date").agg(
         F.sum(F.col("open") * F.col("nego_cap")).cast(VALUE).alias("open_value"),
@@ -75,7 +75,7 @@ def sector_market_value(bars: DataFrame, members: DataFrame, market: str = "ss")
 
 
 def chain_levels(daily: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
-    """Fold each sector's days in order: a day's rounded level is the next day's base (W4).
+    """Fold each sector's days in order: a day's rounded level is the next day's base.
 
     `daily` has one row per sector and trading day with columns sector_code,
     trade_date, last_trade_date, value (the float value the day closes on)
@@ -118,12 +118,12 @@ def _last_value_of_day(values: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def sector_bases(values: DataFrame, calendar: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
-    """Per sector and day: the base level (pre_close) and the day's last close (J3)."""
+    """Per sector and day: the base level (pre_close) and the day's last close."""
     return chain_levels(_last_value_of_day(values, calendar), base)
 
 
 def running_high_low(bars: DataFrame, key: str = "code") -> DataFrame:
-    """Carry a sector's extremes through the day (W2)."""
+    """Carry a sector's extremes through the day."""
     w = (Window.partitionBy(key, "trade_date").orderBy("window_start")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (bars.withColumn("high", F.max(F.greatest("open", "close")).over(w))
@@ -150,7 +150,7 @@ def sector_bars(values: DataFrame, bases: DataFrame, base: int = BASE_LEVEL) ->
 
 def sector_minute_bars(stock_bars: DataFrame, members: DataFrame, calendar: DataFrame,
                        base: int = BASE_LEVEL) -> DataFrame:
-    """One-minute sector index bars, chained day to day (A9).
+    """One-minute sector index bars, chained day to day.
 
     The per-window sector values feed both the day chain and the bars; they
     are materialized once (one row per sector and window).
@@ -161,7 +161,7 @@ def sector_minute_bars(stock_bars: DataFrame, members: DataFrame, calendar: Data
 
 def sector_snapshots(stock_snaps: DataFrame, stock_bars: DataFrame, members: DataFrame,
                      calendar: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
-    """Five-second sector snapshots, based on the previous day's last minute-bar close (A8)."""
+    """Five-second sector snapshots, based on the previous day's last minute-bar close."""
     minute_values = materialize(sector_market_value(stock_bars, members))
     chained = sector_bases(minute_values, calendar, base)
     prev = chained.select("sector_code", F.col("trade_date").alias("last_trade_date"),

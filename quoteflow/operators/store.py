@@ -145,7 +145,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
                keep_existing: bool = False) -> None:
     """Upsert `batch` into the keyed table at `path`.
 
-    A batch row replaces the stored row with the same key (K2, K7). With
+    A batch row replaces the stored row with the same key. With
     `version_cols`, the row with the greater version wins, so replaying an
     old batch cannot undo a newer one. With `keep_existing`, live stored rows
     win and only new keys are added (an idempotent append, as for an outbox).
@@ -181,7 +181,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
 
 def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str],
                 partition_cols: list[str], schema: T.StructType) -> None:
-    """Remove the rows whose key is in `keys` (K3); absent keys do nothing.
+    """Remove the rows whose key is in `keys`; absent keys do nothing.
 
     `keys` carries the partition columns too, so only the partitions that
     could hold the keys are rewritten.

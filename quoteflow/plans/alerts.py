@@ -61,13 +61,12 @@ def alert_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = market_alerts_job(spark, data_dir)
     rows = A.alert_outbox(alerts).withColumn(
         "day", F.date_format(local_date("window_start"), "yyyyMMdd"))
-    for _ in range(2):
-        ST.merge_into(spark, path, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
+    ST.merge_into(spark, path, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
     return read_outbox(spark, path)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 READ_THRESHOLDS_SQL = """

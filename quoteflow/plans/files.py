@@ -23,7 +23,7 @@ def snapshot_file_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 _F = "trim(f[{i}], ' ' || chr(9))"

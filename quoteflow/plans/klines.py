@@ -52,7 +52,7 @@ def period_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 def _avg_sql(amt: str = "amt", vol: str = "vol") -> str:

@@ -51,7 +51,7 @@ def escalating_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 _LOGIN_ORDER = "event_time, ip NULLS FIRST, fail_count, event_type"

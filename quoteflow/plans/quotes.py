@@ -52,7 +52,7 @@ def price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return.
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 CLEAN_TICKS_SQL = f"""

@@ -47,7 +47,7 @@ def sector_klines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The results of the jobs above stated in SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
 
 SECTOR_MEMBER_LISTS_SQL = """

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quoteflow.operators import publish as PB
 from quoteflow.operators import snapshot_store as SS
 from quoteflow.operators import store as ST
-from quoteflow.operators.store import materialize
 from quoteflow.operators.klines import period_to_date
 from quoteflow.plans import klines as PK
 from quoteflow.plans import quotes as Q
@@ -40,13 +39,10 @@ def _stock_store(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def upsert_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All snapshot rows upserted into a store (each day its own partition), then a
-    repeated batch; the store's content is returned."""
+    """All snapshot rows upserted into a store (each store and day its own partition);
+    the store's content is returned."""
     path = f"{run_folder(spark, 'upsert_snapshots')}/snapshots"
-    rows = snapshot_rows_job(spark, data_dir).persist()
-    SS.upsert_snapshots(spark, path, rows)
-    SS.upsert_snapshots(spark, path, rows)
-    rows.unpersist()
+    SS.upsert_snapshots(spark, path, snapshot_rows_job(spark, data_dir))
     return SS.read_store(spark, path)
 
 
@@ -65,15 +61,13 @@ def scan_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge every stock snapshot of 2025-12-31 (plus keys never stored), twice."""
+    """Purge every stock snapshot of 2025-12-31, plus keys never stored."""
     path = _stock_store(spark, data_dir, "delete_snapshots")
     stored = SS.read_store(spark, path, "stock_store")
     day_keys = stored.filter(F.substring("row_key", -14, 8) == "20251231").select("row_key")
     absent = stored.select(F.concat(F.expr("substring(row_key, 1, length(row_key) - 14)"),
                                     F.lit("20251231150000")).alias("row_key")).distinct()
-    keys = materialize(day_keys.unionByName(absent))
-    SS.delete_snapshots(spark, path, keys)
-    SS.delete_snapshots(spark, path, keys)
+    SS.delete_snapshots(spark, path, day_keys.unionByName(absent))
     return SS.read_store(spark, path)
 
 
@@ -121,26 +115,25 @@ def upsert_klines(spark: SparkSession, path: str, candles: DataFrame) -> None:
     """Merge period-to-date candles into the K-line tables on (code, k_type, period_start).
 
     The newer candle (by trade date, then update time) replaces the stored
-    one, so a repeated or replayed batch changes nothing (K7).
+    one, so a repeated or replayed batch changes nothing.
     """
     ST.merge_into(spark, path, candles.select(*KLINE_COLUMNS), KLINE_KEY, KLINE_PARTITIONS,
                   version_cols=["trade_date", "updated_at"])
 
 
 def upsert_klines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles as of every trading day merged into the tables, then the batch replayed."""
+    """Candles as of every trading day merged into the K-line tables."""
     path = f"{run_folder(spark, 'upsert_klines')}/klines"
     day = PK.stock_day_klines(spark, data_dir)
     as_of = day.select(*KLINE_COLUMNS).unionByName(
         period_to_date(day, read_calendar(spark, data_dir), ("2", "3")))
     upsert_klines(spark, path, as_of)
-    upsert_klines(spark, path, as_of)
     schema = day.select(*KLINE_COLUMNS).schema
     return ST.read_keyed(spark, path, schema).select(*KLINE_COLUMNS)
 
 
 def avro_quote_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw quotes exported to Avro container files and loaded back with the same schema (S3)."""
+    """Raw quotes exported to Avro container files and loaded back with the same schema."""
     path = f"{run_folder(spark, 'avro_quote_files')}/avro"
     write_avro_quotes(read_quote_ticks(spark, data_dir), path)
     return read_avro_quotes(spark, path)

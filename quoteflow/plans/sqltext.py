@@ -1,6 +1,6 @@
-"""Text builders for the DuckDB reference queries that state each job's result in SQL.
+"""Text builders for the DuckDB queries that state each job's result in SQL.
 
-The reference queries run over the stored tables registered as views under
+These queries run over the stored tables registered as views under
 their own names. Exact ratios use integer arithmetic on HUGEINT, because
 DuckDB divides decimals as doubles.
 """

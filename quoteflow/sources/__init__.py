@@ -1 +1 @@
-"""Readers for quote feeds, snapshot text files, reference tables and product events."""
+"""Readers for quote feeds, snapshot text files, dimension tables and product events."""

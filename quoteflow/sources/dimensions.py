@@ -1,4 +1,4 @@
-"""Reference (dimension) tables: keyed rows, grouped rows or a single row (S5).
+"""Dimension tables: keyed rows, grouped rows or a single row.
 
 Dimension tables live in Parquet or behind JDBC. They are read as
 DataFrames and joined, never collected, except when a table is known to be

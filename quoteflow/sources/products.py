@@ -1,4 +1,4 @@
-"""Product price events from a JSON message topic (S7)."""
+"""Product price events from a JSON message topic."""
 
 from __future__ import annotations
 

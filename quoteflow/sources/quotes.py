@@ -22,7 +22,7 @@ def avro_quote_schema() -> str:
 
 def read_quote_topics(spark: SparkSession, bootstrap_servers: str, topics=TOPICS,
                       starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to the exchange topics from the earliest, latest or committed offsets (S1).
+    """Subscribe to the exchange topics from the earliest, latest or committed offsets.
 
     Needs the Kafka connector on the classpath. The Kafka offset becomes the
     arrival order (one partition per topic keeps per-code order).
@@ -34,7 +34,7 @@ def read_quote_topics(spark: SparkSession, bootstrap_servers: str, topics=TOPICS
 
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
-    """Avro payloads to raw quote rows; the topic tags the exchange (S2).
+    """Avro payloads to raw quote rows; the topic tags the exchange.
 
     Needs the Avro connector on the classpath.
     """

@@ -1,4 +1,4 @@
-"""Daily exchange snapshot text files: 13 pipe-separated, space/tab padded fields (S4).
+"""Daily exchange snapshot text files: 13 pipe-separated, space/tab padded fields.
 
 Fields in order: stream id, code, name, volume, amount (2 decimals),
 pre-close, open, high, low, last, close, phase, time HH:mm:ss.SSS. The date

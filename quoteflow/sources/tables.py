@@ -1,4 +1,4 @@
-"""Reference and fact tables stored as Parquet, one folder or file per table."""
+"""Dimension and fact tables stored as Parquet, one folder or file per table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streaming market alerts (E5) and the late-message report (T5).
+"""Streaming market alerts and the late-message report.
 
 Two windowed aggregations feed the alerts: 2 s price ranges (amplitude) and
 the minute's latest tick (change ratio and turnover). Each micro-batch's
@@ -30,7 +30,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 
 class AlertBatch:
-    """foreachBatch sink: alerts merged by key; one outbox row per new alert (K8)."""
+    """foreachBatch sink: alerts merged by key; one outbox row per new alert."""
 
     def __init__(self, alerts_path: str, outbox_path: str, build):
         self.alerts_path, self.outbox_path, self.build = alerts_path, outbox_path, build

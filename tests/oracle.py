@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same stored tables."""
+"""Compare a Spark result with a DuckDB query stating it over the same stored tables."""
 
 from __future__ import annotations
 
@@ -54,6 +54,6 @@ def rows_of_sql(con, sql):
 
 def assert_same(df, con, sql):
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL statement has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark {g}\n   sql {w}"

@@ -1,4 +1,4 @@
-"""Alert jobs against reference SQL, and the outbox id's stability."""
+"""Alert jobs against their SQL statements, and the outbox id's stability."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql):
+def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
     for d in (small_dir, odd_dir):
         assert_same(job(spark, d), duck(d), sql)
 

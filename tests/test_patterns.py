@@ -1,4 +1,4 @@
-"""Pattern detectors against reference SQL, brute-force matchers and worked examples."""
+"""Pattern detectors against their SQL statements, brute-force matchers and worked examples."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def at(s: float) -> dt.datetime:
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql):
+def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
     for d in (small_dir, odd_dir):
         assert_same(job(spark, d), duck(d), sql)
 

@@ -1,4 +1,4 @@
-"""Quote jobs against their reference SQL on stored tables, plus small worked examples."""
+"""Quote jobs against their SQL statements on stored tables, plus small worked examples."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql):
+def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
     for d in (small_dir, odd_dir):
         assert_same(job(spark, d), duck(d), sql)
 

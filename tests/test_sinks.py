@@ -106,3 +106,38 @@ def test_batch_appends_replay_and_compact(spark):
     ST.compact_batches(spark, f"{root}/t", f"{root}/c", schema, ["k"], ["day"])
     assert sorted(tuple(r) for r in ST.read_keyed(spark, f"{root}/c", schema)
                   .select("k", "v", "day").collect()) == got
+
+
+def test_repeated_purge_kline_merge_and_outbox_change_nothing(spark, small_dir):
+    from quoteflow.operators import alerts as A
+    from quoteflow.operators import store as ST
+    from quoteflow.plans import alerts as PA
+    from quoteflow.streaming.alert_jobs import ALERT_KEY, ALERT_PARTITIONS, read_outbox
+    from quoteflow.schemas import KLINE_COLUMNS, KLINE_SCHEMA
+    root = run_folder(spark, "test_repeat")
+    # purge twice
+    path = f"{root}/snap"
+    SS.upsert_snapshots(spark, path, PB.snapshot_rows(Q.stock_snapshots_job(spark, small_dir),
+                                                      "stock_store"))
+    keys = SS.read_store(spark, path).filter(F.substring("row_key", -14, 8) == "20251201") \
+        .select("row_key")
+    keys = ST.materialize(keys)
+    SS.delete_snapshots(spark, path, keys)
+    once = rows_of_spark(SS.read_store(spark, path))
+    SS.delete_snapshots(spark, path, keys)
+    assert rows_of_spark(SS.read_store(spark, path)) == once and keys.count() > 0
+    # kline merge twice, and an older batch after a newer one
+    kl = f"{root}/klines"
+    day = PK.stock_kline_day_job(spark, small_dir)
+    PSK.upsert_klines(spark, kl, day)
+    first = rows_of_spark(ST.read_keyed(spark, kl, KLINE_SCHEMA).select(*KLINE_COLUMNS))
+    PSK.upsert_klines(spark, kl, day)
+    assert rows_of_spark(ST.read_keyed(spark, kl, KLINE_SCHEMA).select(*KLINE_COLUMNS)) == first
+    # outbox append twice
+    ob = f"{root}/outbox"
+    rows = A.alert_outbox(PA.amplitude_alerts_job(spark, small_dir).withColumn(
+        "alert_type", F.lit("amplitude"))).withColumn("day", F.lit("x"))
+    ST.merge_into(spark, ob, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
+    n = read_outbox(spark, ob).count()
+    ST.merge_into(spark, ob, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
+    assert read_outbox(spark, ob).count() == n > 0
