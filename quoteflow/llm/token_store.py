@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -17,7 +20,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Tokens after which a shard is closed (a document is never split).
 SHARD_TOKENS = 4_000_000
-REMEMBERED_WORDS = 400_000
+# Distinct words that a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 700_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,12 +30,22 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+# Letters, then perhaps other ASCII characters: what the tokenizer treats apart anyway.
+_LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-@\[-`{-~][!-~]*)")
+
+
+# Control characters at which Python splits words and the tokenizer does not.
+_NOT_SPACE = re.compile("[\x1c-\x1f\x85]")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never merges across white space.
+    """Encodes texts with a lower-casing tokenizer that never merges across white space.
 
-    Each distinct word is encoded once per task. New words go through the
-    tokenizer together, set apart by a special token; words that could hold a
-    special token themselves are encoded alone, as ordinary text.
+    Each distinct word is encoded once. New words go through the tokenizer
+    together. Where one of them ends shows in its last id, which stands for
+    the end of a word; words of other characters are set apart by a
+    special token, and those that could hold one themselves are encoded alone,
+    as ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -41,37 +55,76 @@ class WordEncoder:
         special = self.joined.get_added_tokens_decoder()
         self.mark_id = min(special)
         self.mark = special[self.mark_id].content
-        self.bits = max(1, (self.plain.get_vocab_size() - 1).bit_length())
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        alone = [i for i, t in enumerate(texts) if "<" in t]
-        for i in alone:
-            ids = self.plain.encode(texts[i], add_special_tokens=False).ids
-            self.known[words[i]] = np.array(ids, "<u4").tobytes()
-            texts[i] = ""
-        ids = np.array(self.joined.encode(self.mark.join(texts), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(ids == self.mark_id)
-        data, starts, ends = ids.tobytes(), [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-        for word, a, b in zip(words, starts, ends, strict=True):
-            if word not in self.known:
-                self.known[word] = data[4 * a:4 * b]
+        vocabulary = self.plain.get_vocab()
+        self.bits = max(1, max(vocabulary.values()).bit_length())
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _cut(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        for word, a, b in zip(words, (starts * 4).tolist(), (ends * 4).tolist(), strict=True):
+            self.known[word] = data[a:b]
+
+    def _encode_new(self, words: list[str]) -> None:
+        plain = [w for w in words if w.isalpha()]
+        ids = self._ids(self.plain, " ".join(plain))
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(plain):
+            self._cut(plain, ids, np.concatenate(([0], ends[:-1])) if len(ends) else ends, ends)
+            words = [w for w in words if not w.isalpha()]
+        alone = [w for w in words if "<" in w]
+        for word in alone:
+            self.known[word] = self._ids(self.plain, word).tobytes()
+        if words := [w for w in words if "<" not in w]:
+            ids = self._ids(self.joined, self.mark.join(words))
+            marks = np.flatnonzero(ids == self.mark_id)
+            self._cut(words, ids, np.concatenate(([0], marks + 1)), np.concatenate((marks, [len(ids)])))
+
+    def _learn(self, words: set[str]) -> None:
+        known, new, composed = self.known, set(), {}
+        for word in words:
+            match = None if word.isalpha() else _LETTERS_FIRST.fullmatch(word)
+            if match and match[1].lower().isalpha():
+                composed[word] = match.groups()
+                new.update(match.groups())
+            else:
+                new.add(word)
+        if new := sorted(new.difference(known)):
+            self._encode_new(new)
+        for word, (letters, rest) in composed.items():
+            known[word] = known[letters] + known[rest]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; null counts as empty."""
-        out = []
-        for text in texts:
-            # Only ASCII white space: the tokenizer sees other spaces as part of a word's text.
-            words = (text or "").encode("utf-8").split()
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+        out, known = [], self.known
+        for i in range(0, len(texts), 500):
+            split = [_words(text or "") for text in texts[i:i + 500]]
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            if new := set().union(*split).difference(known):
                 self._learn(new)
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            out += [b"".join(map(known.__getitem__, words)) for words in split]
         return out
 
 
+def _words(text: str) -> list[str]:
+    """Words of a text between white space, lower-cased where that doesn't depend on neighbours."""
+    if _NOT_SPACE.search(text):
+        return [text]
+    return (text if "\u03a3" in text else text.lower()).split()
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker: later tasks find its words already known."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str | None = None, end_id: int = END_ID,
                       shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode all documents in ascending doc_id order into token shards below `path`.
@@ -87,7 +140,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str | None = N
     ending = np.array([end_id], "<u4").tobytes()
 
     def start():
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(shared.value), TaskContext.get().partitionId()
         held: dict = {"docs": [], "ids": [], "tokens": 0, "shards": 0}
 
         def close():
