@@ -118,11 +118,11 @@ def revealing_terms(texts: DataFrame, found: DataFrame, most_disclosed: float =
     together = near.select("doc_id", "value", "term").distinct().groupBy("value", "term") \
         .agg(F.count("*").alias("together")).where(F.col("together") >= least_together)
     with_value = near.select("doc_id", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    total = texts.agg(F.count("*").alias("total"))
-    revealed = together.join(with_value, "value").join(in_docs, "term").join(F.broadcast(total), F.lit(True)) \
-        .where(F.log2(F.col("total") * F.col("together") / F.col("with_value") / F.col("with_term"))
-               >= most_disclosed * F.log2(F.col("total") / F.col("with_value"))) \
-        .where("with_value < total").select("value", "term")
+    total = float(texts.count())
+    revealed = together.join(with_value, "value").join(in_docs, "term") \
+        .where(F.log2(total * F.col("together") / F.col("with_value") / F.col("with_term"))
+               >= most_disclosed * F.log2(total / F.col("with_value"))) \
+        .where(F.col("with_value") < total).select("value", "term")
     return near.join(saved(revealed, "pii"), ["value", "term"]).select("doc_id", "start", "end").distinct()
 
 
