@@ -16,7 +16,7 @@ from quoteflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be determined: null texts and texts without a letter."""
+    """Drop documents whose text is null, has no letter or resembles no known language."""
     return language_id.drop_undetermined(docs, language_id.learn_languages(docs))
 
 

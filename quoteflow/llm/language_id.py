@@ -28,6 +28,12 @@ SLOTS = 1 << 21
 PROBES = 3
 MOST_LANGUAGES = 64
 UNDETERMINED = "und"
+# Texts are rejected when no language knows this share of their n-grams; texts
+# of fewer characters than SHORT_TEXT give too little evidence for that.
+LEAST_KNOWN = 0.1
+SHORT_TEXT = 40
+# N-grams that a task holds before it counts them.
+HELD_GRAMS = 2_000_000
 
 _KEEP = np.full(256, 32, np.uint8)
 _KEEP[128:] = np.arange(128, 256)
@@ -62,17 +68,25 @@ class LanguageFilter:
         self.false = np.array([((self.masks >> np.uint64(i)) & np.uint64(1)).mean() ** PROBES
                                for i in range(len(languages))])
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the evidence, from 0 to 1."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+    def shares(self, text: str | None) -> np.ndarray:
+        """Share of the text's n-grams that each language contains, without false positives."""
         grams = letter_grams(text)
-        if not len(grams):
-            return self.languages[0], 0.0
         a, b, c = _slots(grams)
         found = self.masks[a] & self.masks[b] & self.masks[c]
         held = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.languages))])
-        share = np.clip((held / len(grams) - self.false) / (1 - self.false), 0, 1)
+        return np.clip((held / max(len(grams), 1) - self.false) / (1 - self.false), 0, 1)
+
+    def determined(self, text: str | None) -> bool:
+        """Whether the text has letters and, if any language is known, resembles one."""
+        if not text or not any(map(str.isalpha, text)):
+            return False
+        return not self.languages or len(text) < SHORT_TEXT or bool(self.shares(text).max() >= LEAST_KNOWN)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language and its share of the evidence, from 0 to 1."""
+        if not text or not self.languages or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0
+        share = self.shares(text)
         best = int(share.argmax())
         return self.languages[best], float(share[best] ** 2 / max((share ** 2).sum(), 1e-12))
 
@@ -88,16 +102,21 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
         total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
         def fold(lang):
-            parts = seen.pop(lang)
-            known = total.get(lang)
-            grams = np.concatenate([*parts, *([known[0]] if known else [])])
-            counts = np.concatenate([np.ones(sum(map(len, parts)), np.int64), *([known[1]] if known else [])])
-            grams, at = np.unique(grams, return_inverse=True)
-            total[lang] = grams, np.bincount(at, counts).astype(np.int64)
+            grams, counts = np.unique(np.concatenate(seen.pop(lang)), return_counts=True)
+            if lang in total:
+                grams, at = np.unique(np.concatenate((grams, total[lang][0])), return_inverse=True)
+                counts = np.bincount(at, np.concatenate((counts, total[lang][1]))).astype(np.int64)
+            total[lang] = grams, counts
 
         def step(rows):
+            held = 0
             for text, lang in zip(rows.get("text", ()), rows.get("lang", ())):
                 seen.setdefault(lang, []).append(letter_grams(text))
+                held += len(text)
+                if held > HELD_GRAMS:
+                    held = 0
+                    for known in list(seen):
+                        fold(known)
             for lang in list(seen):
                 fold(lang)
             if rows or not total:
@@ -149,11 +168,14 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """The documents whose language can be determined, all columns kept, without a shuffle."""
+    """The documents whose language can be determined, all columns kept, without a shuffle.
+
+    Null texts, texts without a letter and texts that resemble no learned language go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def determined(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: shared.value.predict(t)[0] != UNDETERMINED).astype(bool)
+        return text.map(shared.value.determined).astype(bool)
 
     return docs.where(determined("text"))
