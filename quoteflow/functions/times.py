@@ -67,13 +67,10 @@ def archive_time_text(ts) -> Column:
 def parse_time(text, fmt: str) -> Column:
     """Local date-time text in `fmt` to an instant; null when it does not parse.
 
-    The text is parsed as a wall-clock time without zone and shifted back by
-    the local offset, which keeps the result independent of the session time
-    zone.
+    The exchanges' offset is parsed along with the text, so the session's
+    time zone plays no part.
     """
-    wall = F.to_timestamp_ntz(_col(text), F.lit(fmt))
-    wall_ms = F.unix_millis(F.to_utc_timestamp(wall.cast("timestamp"), F.current_timezone()))
-    return F.timestamp_millis(wall_ms - F.lit(LOCAL_OFFSET_MS))
+    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +08:00")), F.lit(f"{fmt} XXX"))
 
 
 def local_clock_ms(hhmm: str) -> int:

@@ -104,28 +104,36 @@ def period_to_date(day: DataFrame, calendar: DataFrame, periods=("2", "3")) -> D
 
 
 def period_history(day: DataFrame, start: str, end: str) -> DataFrame:
-    """Per code: max high, min low, summed volume and amount of day candles in [start, end]."""
+    """Per code: max high, min low, summed volume and amount of day candles in [start, end],
+    and the first day's open and previous close."""
     rng = day.filter(F.col("trade_date").between(F.lit(start).cast("date"),
                                                  F.lit(end).cast("date")))
     return rng.groupBy("code").agg(
         F.max("high").alias("high"), F.min("low").alias("low"), F.sum("vol").alias("vol"),
-        F.sum("amt").alias("amt"), F.count(F.lit(1)).alias("days"))
+        F.sum("amt").alias("amt"), F.count(F.lit(1)).alias("days"),
+        F.min_by(F.struct("open", "pre_close"), "trade_date").alias("first")) \
+        .select("code", "high", "low", "vol", "amt", "days", "first.open", "first.pre_close")
 
 
 def merge_period_history(today: DataFrame, history: DataFrame) -> DataFrame:
     """Combine today's candle with the period's earlier days.
 
-    `history` has one row per code with high, low, vol and amt of the period's
-    days before today (from period_history). High and low widen, volume and
-    amount add up; a code without history keeps today's values.
+    `history` has one row per code over the period's days before today (from
+    period_history). Open and previous close are the first day's, high and low widen,
+    volume and amount add up, a null counting as 0 next to a number; a code without
+    history keeps today's values.
     """
     h = history.select("code", F.col("high").alias("h_high"), F.col("low").alias("h_low"),
-                       F.col("vol").alias("h_vol"), F.col("amt").alias("h_amt"))
+                       F.col("vol").alias("h_vol"), F.col("amt").alias("h_amt"),
+                       F.col("open").alias("h_open"), F.col("pre_close").alias("h_pre_close"),
+                       F.lit(True).alias("h_any"))
     out = today.join(h, "code", "left")
     out = (out.withColumn("high", F.greatest("high", "h_high"))
            .withColumn("low", F.least("low", "h_low"))
-           .withColumn("vol", F.col("vol") + F.coalesce("h_vol", F.lit(0)))
-           .withColumn("amt", F.col("amt") + F.coalesce("h_amt", F.lit(0))))
+           .withColumn("vol", F.coalesce(F.col("vol") + F.col("h_vol"), "vol", "h_vol"))
+           .withColumn("amt", F.coalesce(F.col("amt") + F.col("h_amt"), "amt", "h_amt"))
+           .withColumn("open", F.when(F.col("h_any"), F.col("h_open")).otherwise(F.col("open")))
+           .withColumn("pre_close", F.when(F.col("h_any"), F.col("h_pre_close")).otherwise(F.col("pre_close"))))
     return out.withColumn("avg_price", avg_price()).select(*KLINE_COLUMNS)
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.session import checkpoint_root
+
 DELETED = "_deleted"
 
 
@@ -28,6 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
     survives the loss of executors. Without the persist, writing the
     checkpoint would compute the plan a second time.
     """
+    checkpoint_root(df.sparkSession)
     df.persist()
     out = df.checkpoint(eager=True)
     df.unpersist()
@@ -140,6 +143,13 @@ def _stored_partitions(spark, path, cond, columns, schema):
     return raw.filter(cond).select(*columns, DELETED)
 
 
+def _matching(df: DataFrame, keys: DataFrame, key_cols: list[str], how: str) -> DataFrame:
+    """Join on the key columns, a null matching a null; `how` keeps the rows of `df`."""
+    other = keys.withColumnsRenamed({c: f"_key_{c}" for c in key_cols})
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols]
+    return df.join(other, same, how).drop(*[f"_key_{c}" for c in key_cols])
+
+
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
                partition_cols: list[str], version_cols: list[str] | None = None,
                keep_existing: bool = False) -> None:
@@ -163,16 +173,16 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
         merged = batch
     elif keep_existing:
         live = old.filter(~F.col(DELETED))
-        merged = old.unionByName(batch.join(live.select(*key_cols), key_cols, "left_anti"))
+        merged = old.unionByName(_matching(batch, live.select(*key_cols), key_cols, "left_anti"))
         merged = latest_per_key(merged.withColumn("_live", ~F.col(DELETED)), key_cols,
                                 ["_live"]).drop("_live")
     elif version_cols:
         merged = latest_per_key(old.filter(~F.col(DELETED)).unionByName(batch), key_cols,
                                 version_cols)
-        merged = merged.unionByName(old.filter(F.col(DELETED)).join(
-            merged.select(*key_cols), key_cols, "left_anti"))
+        merged = merged.unionByName(_matching(old.filter(F.col(DELETED)), merged.select(*key_cols),
+                                              key_cols, "left_anti"))
     else:
-        merged = old.join(batch.select(*key_cols), key_cols, "left_anti").unionByName(batch)
+        merged = _matching(old, batch.select(*key_cols), key_cols, "left_anti").unionByName(batch)
     # The merged partitions are read from the table they replace, so the
     # lineage is cut with a reliable checkpoint before overwriting.
     _write(materialize(merged), path, partition_cols, key_cols)
@@ -195,8 +205,12 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[
         return
     old = raw.filter(cond)
     hit = keys.select(*key_cols).withColumn("_hit", F.lit(True))
-    marked = old.join(hit, key_cols, "left").withColumn(
-        DELETED, F.col(DELETED) | F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+    gone = F.col(DELETED) | F.coalesce(F.col("_hit"), F.lit(False))
+    kept = {*key_cols, *partition_cols, DELETED}
+    # A deleted row leaves its key alone behind; its contents go.
+    marked = _matching(old, hit, key_cols, "left").select(
+        *[F.col(c) if c in kept else F.when(~gone, F.col(c)).alias(c) for c in raw.columns if c != DELETED],
+        gone.alias(DELETED))
     _write(materialize(marked.select(*raw.columns)), path, partition_cols, key_cols)
 
 

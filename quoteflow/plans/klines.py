@@ -43,7 +43,7 @@ def index_klines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_history_job(spark: SparkSession, data_dir: str, start: str = "2025-12-01",
                        end: str = "2025-12-31") -> DataFrame:
-    return K.period_history(stock_day_klines(spark, data_dir), start, end)
+    return K.period_history(stock_day_klines(spark, data_dir), start, end).drop("open", "pre_close")
 
 
 def period_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:

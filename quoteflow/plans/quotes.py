@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import bars as B
 from quoteflow.operators.clean import clean_ticks
+from quoteflow.operators.late import late_messages
 from quoteflow.plans.sqltext import (
     local_date_of_ms, ratio_sql, trade_time_of_ms, ts_of_ms, window_start_ms)
 from quoteflow.schemas import TICK_COLUMNS
@@ -43,6 +44,16 @@ def index_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.index_minute_bars(ticks(spark, data_dir, "index"))
 
 
+def index_change_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index and minute, change against the previous close."""
+    return B.change_metrics_from_latest(B.latest_for_bars(ticks(spark, data_dir, "index"), "60 seconds"))
+
+
+def late_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock messages that came too late for their minute bar."""
+    return late_messages(read_quote_ticks(spark, data_dir))
+
+
 def stock_change_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.stock_change_metrics(ticks(spark, data_dir, "stock"))
 
@@ -110,15 +121,20 @@ STOCK_MINUTE_BARS_SQL = _bars_sql(60_000, "stock", deltas=True)
 INDEX_MINUTE_BARS_SQL = _bars_sql(60_000, "index", deltas=True)
 CLEAN_TICKS_RESULT_SQL = f"SELECT {_TICK_COLS} FROM ({CLEAN_TICKS_SQL}) t"
 
-STOCK_CHANGE_METRICS_SQL = f"""
+def _change_sql(kind: str) -> str:
+    return f"""
 SELECT code, window_start, event_time, name,
        {ratio_sql('price - pre_close', 'pre_close')} AS increase, price,
        CAST(price - pre_close AS DECIMAL(18,4)) AS updown, vol_day,
        {ratio_sql('high - low', 'pre_close')} AS amplitude, pre_close, amt_day,
        {trade_time_of_ms('_ms')} AS trade_time, source
-FROM ({_latest_sql(60_000, 'stock', 'code')}) l
+FROM ({_latest_sql(60_000, kind, 'code')}) l
 """
 
+
+STOCK_CHANGE_METRICS_SQL = _change_sql("stock")
+INDEX_CHANGE_METRICS_SQL = _change_sql("index")
+
 PRICE_RANGE_SQL = f"""
 SELECT code, pre_close, {ts_of_ms(window_start_ms('_ms', 2000))} AS window_start,
        {ts_of_ms(window_start_ms('_ms', 2000) + ' + 2000')} AS window_end,
@@ -126,3 +142,15 @@ SELECT code, pre_close, {ts_of_ms(window_start_ms('_ms', 2000))} AS window_start
 FROM ({CLEAN_TICKS_SQL}) t WHERE kind = 'stock'
 GROUP BY code, pre_close, {window_start_ms('_ms', 2000)}
 """
+
+LATE_MESSAGES_SQL = """
+SELECT * FROM (
+  SELECT *, max(quote_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - 2000 AS watermark_ms
+  FROM quote_ticks
+  WHERE security_id IS NOT NULL AND quote_time IS NOT NULL AND md_stream_id IN ('MD002', '010')
+    AND trade_price IS NOT NULL AND trade_price <> 0 AND high_price IS NOT NULL AND high_price <> 0
+    AND low_price IS NOT NULL AND low_price <> 0 AND open_price IS NOT NULL AND open_price <> 0) t
+WHERE (quote_time + 28800000) % 86400000 > 34200000 AND (quote_time + 28800000) % 86400000 < 54000000
+  AND quote_time - quote_time % 60000 + 60000 <= watermark_ms
+"""

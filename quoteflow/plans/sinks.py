@@ -31,6 +31,11 @@ def snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def sector_snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed JSON rows of the sector snapshots alone, for the sector store."""
+    return PB.snapshot_rows(PS.sector_snapshots_job(spark, data_dir), "sector_store").select("row_key", "payload")
+
+
 def _stock_store(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{run_folder(spark, name)}/snapshots"
     SS.upsert_snapshots(spark, path, PB.snapshot_rows(Q.stock_snapshots_job(spark, data_dir),

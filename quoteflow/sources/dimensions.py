@@ -37,13 +37,3 @@ def single_row(df: DataFrame) -> dict:
     if len(rows) != 1:
         raise ValueError(f"expected one row, found {len(rows)}")
     return rows[0].asDict()
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast when it holds at most `max_rows` rows.
-
-    The count runs on the small side only. Above the bound the frame is left
-    to the planner, which shuffles both sides (with skew splitting under
-    adaptive execution).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -53,7 +53,7 @@ def _field(name: str):
 
 
 def _quote_time():
-    day = F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
+    day = F.try_to_timestamp(F.regexp_extract("file_name", r"(\d{8})", 1), F.lit("yyyyMMdd")).cast("date")
     m = r"^(\d{2}):(\d{2}):(\d{2})\.(\d{3})$"
     t = _field("time")
     hms = [F.regexp_extract(t, m, i).try_cast("long") for i in range(1, 5)]

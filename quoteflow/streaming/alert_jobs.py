@@ -1,4 +1,4 @@
-"""Streaming market alerts and the late-message report.
+"""Streaming market alerts.
 
 Two windowed aggregations feed the alerts: 2 s price ranges (amplitude) and
 the minute's latest tick (change ratio and turnover). Each micro-batch's
@@ -16,10 +16,8 @@ from quoteflow.operators import alerts as A
 from quoteflow.operators import store as ST
 from quoteflow.operators.store import materialize
 from quoteflow.operators.bars import change_metrics_from_latest, latest_for_bars, price_range
-from quoteflow.operators.clean import (
-    clean_tick_stream, filter_kind, filter_session, filter_valid_prices)
+from quoteflow.operators.clean import clean_tick_stream
 from quoteflow.functions.times import local_date
-from quoteflow.operators.timeslices import interval_us
 
 ALERT_KEY = ["alert_type", "code", "pre_close", "window_start"]
 ALERT_PARTITIONS = ["alert_type", "day"]
@@ -113,67 +111,3 @@ def read_alerts(spark: SparkSession, path: str, streams: bool = True) -> DataFra
 def read_outbox(spark: SparkSession, path: str, streams: bool = False) -> DataFrame:
     paths = [f"{path}/{t}" for t in STREAM_TABLES] if streams else [path]
     return _read_tables(spark, paths, OUTBOX_SCHEMA).drop("day")
-
-
-# ---------------------------------------------------------------------------
-# Late messages
-# ---------------------------------------------------------------------------
-
-BATCH_MAX_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                                 T.StructField("max_ms", T.LongType()),
-                                 T.StructField("part", T.StringType())])
-
-
-class LateRowBatch:
-    """Report messages whose window had closed before they arrived.
-
-    Spark's windowed aggregation drops an input row when its window ended at
-    or before the watermark in force for late rows, which is the watermark of
-    the previous micro-batch: the greatest event time up to the batch before
-    that, minus the delay. This handler applies the same rule to the same
-    micro-batches of the feed, keeping each batch's greatest event time in a
-    small keyed table so that a replayed batch reports the same rows.
-    """
-
-    def __init__(self, root: str, kind: str, width_ms: int, delay_ms: int):
-        self.root, self.kind, self.width_ms, self.delay_ms = root, kind, width_ms, delay_ms
-
-    def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        spark = raw.sparkSession
-        timed = filter_kind(filter_valid_prices(raw.filter(F.col("security_id").isNotNull())),
-                            self.kind).filter(F.col("quote_time").isNotNull())
-        timed = materialize(timed)
-        maxima = ST.read_keyed(spark, f"{self.root}/batch_max", BATCH_MAX_SCHEMA)
-        wm = None
-        if maxima is not None:
-            wm = maxima.filter(F.col("batch_id") < batch_id - 1).agg(F.max("max_ms")).first()[0]
-        if wm is not None:
-            wm -= self.delay_ms
-            ticks = filter_session(timed)
-            end = ticks["quote_time"] - F.pmod(ticks["quote_time"], F.lit(self.width_ms)) \
-                + F.lit(self.width_ms)
-            late = ticks.filter(end <= F.lit(wm)).withColumn("watermark_ms", F.lit(wm)) \
-                .withColumn("batch_id", F.lit(batch_id)).withColumn("part", F.lit("late"))
-            ST.merge_into(spark, f"{self.root}/late", late, ["msg_id"], ["part"])
-        m = timed.agg(F.max("quote_time")).first()[0]
-        if m is not None:
-            row = spark.createDataFrame([(batch_id, m, "max")], BATCH_MAX_SCHEMA)
-            ST.merge_into(spark, f"{self.root}/batch_max", row, ["batch_id"], ["part"])
-
-
-def start_late_row_report(raw: DataFrame, root: str, kind: str = "stock",
-                          width: str = "60 seconds", delay: str = "2 seconds",
-                          trigger: dict | None = None):
-    handler = LateRowBatch(root, kind, interval_us(width) // 1000, interval_us(delay) // 1000)
-    return (raw.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", f"{root}/checkpoints/late")
-            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
-
-
-def read_late_rows(spark: SparkSession, root: str, raw_schema: T.StructType) -> DataFrame:
-    schema = T.StructType(raw_schema.fields + [T.StructField("watermark_ms", T.LongType()),
-                                               T.StructField("batch_id", T.LongType()),
-                                               T.StructField("part", T.StringType())])
-    df = ST.read_keyed(spark, f"{root}/late", schema)
-    df = df if df is not None else spark.createDataFrame([], schema)
-    return df.drop("part")

@@ -24,7 +24,7 @@ def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
 
 def test_example_line(spark):
     # A made-up snapshot line, padded and with a full-width space in the name.
-    line = ("010 |000001\t|AB　C |316124 |4041900.93\t|12.78|12.88 |15.46|10.3\t|12.77|12.77"
+    line = ("010 |000777\t|AB　C |316124 |4041900.93\t|12.78|12.88 |15.46|10.3\t|12.77|12.77"
             "|T0 |11:19:36.550")
     lines = spark.createDataFrame(
         [("szse-stock-20251201.txt", 1, line), ("szse-stock-20251201.txt", 2, ""),
@@ -39,6 +39,13 @@ def test_example_line(spark):
     assert ST.quarantined_lines(lines).count() == 2
 
 
+def test_file_name_without_date_gives_no_time(spark):
+    # A made-up line in a file whose name has no date.
+    lines = spark.createDataFrame([("quotes.txt", 1, "010|000002|X|1|2.50|1|1|1|1|1|1|T0|09:31:00.000")],
+                                  "file_name string, line_no int, line string")
+    assert [r.quote_time for r in ST.parse_snapshot_lines(lines).collect()] == [None]
+
+
 def test_reads_files(spark, tmp_path):
     (tmp_path / "szse-stock-20251202.txt").write_text(
         "010|000002|X|1|2.50|1|1|1|1|1|1|T0|09:31:00.000\n\n", encoding="utf-8")

@@ -23,7 +23,7 @@ CASES = [
     (PP.price_breach_pairs_job, PP.PRICE_BREACH_PAIRS_SQL),
 ]
 
-T0 = dt.datetime(2019, 5, 21, 9, 27, 22)
+T0 = dt.datetime(2025, 12, 2, 2, 0, 0)
 
 
 def at(s: float) -> dt.datetime:
@@ -115,6 +115,12 @@ def test_bracketed_sequences_against_brute_force(spark, letters):
         assert got == _brute_bracketed(letters, mode), (letters, mode)
 
 
+def test_open_order_with_many_events_expands_nothing(spark):
+    rows = [(1, "create", at(0))] + [(1, "other", at(i)) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "order_id bigint, status string, event_time timestamp")
+    assert P.bracketed_sequences(df).count() == 0
+
+
 def test_bracketed_example_counts(spark):
     names = {"c": "create", "a": "other", "b": "pay", "d": "misc"}
     df = spark.createDataFrame([(1, names[ch], at(i)) for i, ch in enumerate("cdaaadab")],

@@ -11,6 +11,8 @@ from quoteflow.operators import bars as B
 from quoteflow.operators.clean import clean_ticks
 from quoteflow.plans import quotes as Q
 from quoteflow.schemas import RAW_QUOTE
+from quoteflow.operators.late import late_messages
+from quoteflow.schemas import RAW_QUOTE
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -20,7 +22,9 @@ CASES = [
     (Q.index_snapshots_job, Q.INDEX_SNAPSHOTS_SQL),
     (Q.stock_minute_bars_job, Q.STOCK_MINUTE_BARS_SQL),
     (Q.index_minute_bars_job, Q.INDEX_MINUTE_BARS_SQL),
+    (Q.late_messages_job, Q.LATE_MESSAGES_SQL),
     (Q.stock_change_metrics_job, Q.STOCK_CHANGE_METRICS_SQL),
+    (Q.index_change_metrics_job, Q.INDEX_CHANGE_METRICS_SQL),
     (Q.price_range_job, Q.PRICE_RANGE_SQL),
 ]
 
@@ -76,3 +80,13 @@ def test_ratio_rounds_half_away_from_zero(spark):
     got = [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("0.00"), None, None,
                    Decimal("-0.01")]
+
+
+def test_late_message_across_ranges(spark):
+    minute = 1764552600000          # 09:30 local
+    def row(i, ms):
+        return (i, "sse", "MD002", "600000", "X", 1, 1, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, "T", minute + ms)
+    rows = [row(1, 10_000), row(2, 61_999), row(3, 20_000), row(4, 62_000), row(9, 30_000), row(10, 62_500)]
+    raw = spark.createDataFrame(rows, RAW_QUOTE)
+    for arrivals in (1, 4, 100):
+        assert [r.msg_id for r in late_messages(raw, arrivals=arrivals).collect()] == [9]

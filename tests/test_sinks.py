@@ -141,3 +141,23 @@ def test_repeated_purge_kline_merge_and_outbox_change_nothing(spark, small_dir):
     n = read_outbox(spark, ob).count()
     ST.merge_into(spark, ob, rows, ALERT_KEY, ALERT_PARTITIONS, keep_existing=True)
     assert read_outbox(spark, ob).count() == n > 0
+
+
+def test_null_keys_merge_and_delete_once(spark):
+    from quoteflow.operators import store as ST
+    path = f"{run_folder(spark, 'test_null_keys')}/t"
+    schema = "code string, pre_close int, value int, day string"
+    batch = spark.createDataFrame([("a", None, 1, "d"), ("a", 2, 1, "d")], schema)
+    for _ in range(3):
+        ST.merge_into(spark, path, batch, ["code", "pre_close"], ["day"])
+    assert ST.read_keyed(spark, path, batch.schema).count() == 2
+    for _ in range(2):
+        ST.delete_keys(spark, path, batch.where("pre_close IS NULL"), ["code", "pre_close"], ["day"], batch.schema)
+    assert [r.pre_close for r in ST.read_keyed(spark, path, batch.schema).collect()] == [2]
+    stored = spark.read.parquet(path).where("pre_close IS NULL").collect()
+    assert all(r.value is None for r in stored)
+
+
+def test_sector_rows_are_those_of_the_sector_store(spark, small_dir):
+    want = PSK.snapshot_rows_job(spark, small_dir).where("store = 'sector_store'").select("row_key", "payload")
+    assert rows_of_spark(PSK.sector_snapshot_rows_job(spark, small_dir)) == rows_of_spark(want)

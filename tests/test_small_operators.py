@@ -28,12 +28,6 @@ def test_keyed_and_grouped_rows(spark):
         D.single_row(df)
 
 
-def test_broadcast_if_bounded_keeps_rows(spark):
-    df = spark.range(10)
-    assert D.broadcast_if_bounded(df, 100).count() == 10
-    assert D.broadcast_if_bounded(df, 5).count() == 10
-
-
 def test_local_time_helpers(spark):
     df = spark.createDataFrame([("2025-12-01 09:31:05",)], "s string")
     row = df.select(parse_time("s", "yyyy-MM-dd HH:mm:ss").alias("t")).select(
@@ -45,6 +39,18 @@ def test_local_time_helpers(spark):
     assert (r.o, r.c) == (dt.datetime(2025, 12, 1, 1, 30), dt.datetime(2025, 12, 1, 7, 0))
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/New_York"])
+def test_parse_time_in_any_session_zone(spark, zone):
+    df = spark.createDataFrame([("2025-12-01 09:31:05",), ("no time",), (None,)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r[0] for r in df.select(F.unix_seconds(parse_time("s", "yyyy-MM-dd HH:mm:ss"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1764552665, None, None]
+
+
 def test_incremental_candles_equal_backfill(spark, small_dir):
     """Today's candle merged with the period's earlier days equals the backfilled row."""
     day = PK.stock_day_klines(spark, small_dir)
@@ -55,13 +61,9 @@ def test_incremental_candles_equal_backfill(spark, small_dir):
     earlier = day.filter((F.col("trade_date") >= week_start) & (F.col("trade_date") < last_day))
     hist = K.period_history(earlier, str(week_start), str(last_day - dt.timedelta(days=1)))
     today = day.filter(F.col("trade_date") == last_day)
-    first = earlier.groupBy("code").agg(F.min_by(F.struct("open", "pre_close"), "trade_date")
-                                        .alias("f"))
-    merged = K.merge_period_history(today, hist).join(first, "code", "left").select(
-        "code", "trade_date", "high", "low", "vol", "amt", "avg_price",
-        F.coalesce("f.open", "open").alias("open"))
-    want = backfill.filter(F.col("trade_date") == last_day).select(
-        "code", "trade_date", "high", "low", "vol", "amt", "avg_price", "open")
+    cols = ["code", "trade_date", "pre_close", "open", "high", "low", "vol", "amt", "avg_price"]
+    merged = K.merge_period_history(today, hist).select(*cols)
+    want = backfill.filter(F.col("trade_date") == last_day).select(*cols)
     assert rows_of_spark(merged) == rows_of_spark(want)
 
 
