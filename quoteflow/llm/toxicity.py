@@ -97,7 +97,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic labels every score is 0.
     """
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    # Labels grow with the corpus, so they are never broadcast.
+    labelled = docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "toxic")
 
     def start():
         words: list[list[np.ndarray]] = [[], []]
