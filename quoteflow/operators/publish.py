@@ -9,8 +9,6 @@ from quoteflow.functions.times import archive_time_text, trade_time
 
 SNAPSHOT_STORES = {"stock": "stock_store", "index": "index_store", "sector": "sector_store"}
 JSON_OPTIONS = {"ignoreNullFields": "true"}
-# Average archive line length used to turn the file size limit into a row limit.
-ARCHIVE_LINE_BYTES = 128
 ARCHIVE_FILE_BYTES = 1 << 30
 
 
@@ -83,16 +81,17 @@ def archive_lines(bars: DataFrame, subject: str, with_source: bool = True) -> Da
                        F.concat_ws("|", *fields).alias("line"))
 
 
-def write_archive(lines: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES,
-                  line_bytes: int = ARCHIVE_LINE_BYTES) -> None:
+def write_archive(lines: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:
     """Write lines as text under <subject>/<yyyyMMdd> folders.
 
-    A rerun of a day replaces that day's folder only. Files roll over at
-    about `file_bytes`, turned into a row limit from the average line size.
+    A rerun of a day replaces that day's folder only. No file grows beyond
+    `file_bytes`: it takes as many lines as fit if all were as long as the
+    longest. Lines are dealt by range, so a large day is written by many tasks.
     """
-    (lines.select("subject", "day", "line").repartition("subject", "day")
+    longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 0
+    (lines.select("subject", "day", "line").repartitionByRange("subject", "day", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max(1, file_bytes // line_bytes))
+     .option("maxRecordsPerFile", max(1, file_bytes // (longest + 1)))
      .partitionBy("subject", "day").text(path))
 
 

@@ -169,9 +169,12 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[
         return
     cols = [c for c in batch.columns if c != DELETED]
     old = _stored_partitions(spark, path, cond, cols, batch.schema)
-    if old is None:
-        merged = batch
-    elif keep_existing:
+    if old is None or old.isEmpty():
+        # Nothing stored is replaced, so the batch can be written as it is.
+        _write(batch, path, partition_cols, key_cols)
+        batch.unpersist()
+        return
+    if keep_existing:
         live = old.filter(~F.col(DELETED))
         merged = old.unionByName(_matching(batch, live.select(*key_cols), key_cols, "left_anti"))
         merged = latest_per_key(merged.withColumn("_live", ~F.col(DELETED)), key_cols,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteflow.operators import bars as B
 from quoteflow.operators.clean import clean_ticks
 from quoteflow.operators.late import late_messages
+from quoteflow.operators.store import materialize
 from quoteflow.plans.sqltext import (
     local_date_of_ms, ratio_sql, trade_time_of_ms, ts_of_ms, window_start_ms)
 from quoteflow.schemas import TICK_COLUMNS
@@ -17,6 +18,15 @@ def ticks(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFr
     return clean_ticks(read_quote_ticks(spark, data_dir), kind)
 
 
+def thinned_ticks(spark: SparkSession, data_dir: str, width: str) -> DataFrame:
+    """The latest tick per kind, code and window, computed once.
+
+    Bars and change metrics of that width, or of a multiple of it, are the same
+    from these ticks as from all, so a job with several outputs scans the feed once.
+    """
+    return materialize(B.latest_per_window(ticks(spark, data_dir).select("kind", *B.BAR_INPUT), width))
+
+
 def clean_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed stock and index ticks of both exchanges."""
     return ticks(spark, data_dir)

@@ -9,26 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.operators import bars as B
 from quoteflow.operators import publish as PB
+from quoteflow.operators import sectors as S
 from quoteflow.operators import snapshot_store as SS
 from quoteflow.operators import store as ST
+from quoteflow.operators.clean import filter_indices, filter_stocks
 from quoteflow.operators.klines import period_to_date
 from quoteflow.plans import klines as PK
 from quoteflow.plans import quotes as Q
 from quoteflow.plans import sectors as PS
 from quoteflow.schemas import KLINE_COLUMNS, RAW_QUOTE
 from quoteflow.session import run_folder
-from quoteflow.sources.tables import read_calendar, read_quote_ticks
+from quoteflow.sources.tables import read_calendar, read_quote_ticks, read_sector_members
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed JSON rows of every stock, index and sector 5 s snapshot."""
-    parts = [PB.snapshot_rows(Q.stock_snapshots_job(spark, data_dir), "stock_store"),
-             PB.snapshot_rows(Q.index_snapshots_job(spark, data_dir), "index_store"),
-             PB.snapshot_rows(PS.sector_snapshots_job(spark, data_dir), "sector_store")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ticks = Q.thinned_ticks(spark, data_dir, "5 seconds")
+    stock = filter_stocks(ticks)
+    snapshots = B.stock_snapshots(stock)
+    sector = S.sector_snapshots(snapshots, B.stock_minute_bars(stock), read_sector_members(spark, data_dir),
+                                read_calendar(spark, data_dir))
+    return (PB.snapshot_rows(snapshots, "stock_store")
+            .unionByName(PB.snapshot_rows(B.index_snapshots(filter_indices(ticks)), "index_store"))
+            .unionByName(PB.snapshot_rows(sector, "sector_store")))
 
 
 def sector_snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +51,12 @@ def _stock_store(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def upsert_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All snapshot rows upserted into a store (each store and day its own partition);
+    """All snapshot rows upserted into a store, one trading day after the other;
     the store's content is returned."""
     path = f"{run_folder(spark, 'upsert_snapshots')}/snapshots"
-    SS.upsert_snapshots(spark, path, snapshot_rows_job(spark, data_dir))
+    rows = ST.materialize(snapshot_rows_job(spark, data_dir).withColumn("day", SS.key_day()))
+    for (day,) in rows.select("day").distinct().orderBy("day").collect():
+        SS.upsert_snapshots(spark, path, rows.filter(F.col("day") == day))
     return SS.read_store(spark, path)
 
 
@@ -76,14 +85,20 @@ def delete_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SS.read_store(spark, path)
 
 
+def _minute_bars(spark: SparkSession, data_dir: str, ticks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Minute bars of stocks, indices and sectors from thinned ticks."""
+    stock = B.stock_minute_bars(filter_stocks(ticks))
+    sector = S.sector_minute_bars(stock, read_sector_members(spark, data_dir), read_calendar(spark, data_dir))
+    return stock, B.index_minute_bars(filter_indices(ticks)), sector
+
+
 def topic_message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    stock = Q.stock_minute_bars_job(spark, data_dir)
-    index = Q.index_minute_bars_job(spark, data_dir)
+    ticks = Q.thinned_ticks(spark, data_dir, "60 seconds")
+    stock, index, sector = _minute_bars(spark, data_dir, ticks)
     return (PB.topic_messages(stock, PB.route_by_exchange(stock, "stock"))
             .unionByName(PB.topic_messages(index, PB.route_by_exchange(index, "index")))
-            .unionByName(PB.topic_messages(PS.sector_minute_bars_job(spark, data_dir), "sector"))
-            .unionByName(PB.topic_messages(Q.stock_change_metrics_job(spark, data_dir),
-                                           "stock-increase")))
+            .unionByName(PB.topic_messages(sector, "sector"))
+            .unionByName(PB.topic_messages(B.stock_change_metrics(filter_stocks(ticks)), "stock-increase")))
 
 
 def topic_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +109,9 @@ def topic_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (PB.archive_lines(Q.stock_minute_bars_job(spark, data_dir), "stock")
-            .unionByName(PB.archive_lines(Q.index_minute_bars_job(spark, data_dir), "index"))
-            .unionByName(PB.archive_lines(PS.sector_minute_bars_job(spark, data_dir), "sector",
-                                          with_source=False)))
+    stock, index, sector = _minute_bars(spark, data_dir, Q.thinned_ticks(spark, data_dir, "60 seconds"))
+    return (PB.archive_lines(stock, "stock").unionByName(PB.archive_lines(index, "index"))
+            .unionByName(PB.archive_lines(sector, "sector", with_source=False)))
 
 
 def write_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,49 @@ def test_archive_round_trip(spark, small_dir):
     assert len(line.split("|")) == 14
 
 
+def test_archive_lines_and_file_size(spark):
+    # Bars made up for the test, one with nulls.
+    bars = spark.sql("""
+        SELECT code, timestamp '2025-12-01 02:00:00' AS window_start, name,
+               timestamp '2025-12-01 02:00:59.25' AS event_time, date '2025-12-01' AS trade_date,
+               CAST(1 AS DECIMAL(18,4)) AS pre_close, CAST(2 AS DECIMAL(18,4)) AS open,
+               CAST(3 AS DECIMAL(18,4)) AS high, CAST(0.5 AS DECIMAL(18,4)) AS low,
+               CAST(2.5 AS DECIMAL(18,4)) AS close, 7L AS vol, 8L AS amt, 70L AS vol_day, 80L AS amt_day, source
+        FROM VALUES ('600001', '甲乙', 'sse'), ('000002', NULL, NULL) AS t(code, name, source)""")
+    lines = PB.archive_lines(bars, "stock")
+    assert sorted(r.line for r in lines.collect()) == [
+        "2025-12-01 10:00:59.25|2025-12-01|000002||1.0000|2.0000|3.0000|0.5000|2.5000|7|8|70|80|",
+        "2025-12-01 10:00:59.25|2025-12-01|600001|甲乙|1.0000|2.0000|3.0000|0.5000|2.5000|7|8|70|80|sse"]
+    path = f"{run_folder(spark, 'test_archive')}/a"
+    many = lines.crossJoin(spark.range(40)).drop("id")
+    PB.write_archive(many, path, file_bytes=500)
+    sizes = [r.length for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("length").collect()]
+    assert max(sizes) <= 500 and len(sizes) > 10
+    assert rows_of_spark(PB.read_archive(spark, path)) == rows_of_spark(many.select("subject", "day", "line"))
+
+
+def test_each_bar_goes_to_its_topic(spark):
+    rows = spark.createDataFrame([("a", "szse"), ("b", "sse"), ("c", None)], "code string, source string")
+    for subject in ("stock", "index"):
+        got = {r.code: r.topic for r in rows.withColumn("topic", PB.route_by_exchange(rows, subject)).collect()}
+        assert got == {"a": f"{subject}-szse", "b": f"{subject}-sse", "c": f"{subject}-sse"}
+
+
+def test_outputs_of_thinned_ticks_equal_those_of_all(spark, small_dir):
+    from quoteflow.plans import sectors as PS
+    rows = PSK.snapshot_rows_job(spark, small_dir)
+    for store, snapshots in (("stock_store", Q.stock_snapshots_job), ("index_store", Q.index_snapshots_job),
+                             ("sector_store", PS.sector_snapshots_job)):
+        want = PB.snapshot_rows(snapshots(spark, small_dir), store)
+        assert rows_of_spark(rows.where(F.col("store") == store)) == rows_of_spark(want)
+    messages = PSK.topic_message_rows(spark, small_dir)
+    stock = Q.stock_minute_bars_job(spark, small_dir)
+    want = PB.topic_messages(stock, PB.route_by_exchange(stock, "stock")) \
+        .unionByName(PB.topic_messages(Q.stock_change_metrics_job(spark, small_dir), "stock-increase"))
+    assert rows_of_spark(messages.where("topic LIKE 'stock%'")) == rows_of_spark(want)
+
+
 def test_topic_messages_round_trip(spark, small_dir):
     want = PSK.topic_message_rows(spark, small_dir)
     got = PSK.topic_messages_job(spark, small_dir)
