@@ -53,8 +53,12 @@ def _stock_store(spark: SparkSession, data_dir: str, name: str) -> str:
 def upsert_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshot rows upserted into a store, one trading day after the other;
     the store's content is returned."""
-    path = f"{run_folder(spark, 'upsert_snapshots')}/snapshots"
-    rows = ST.materialize(snapshot_rows_job(spark, data_dir).withColumn("day", SS.key_day()))
+    root = run_folder(spark, "upsert_snapshots")
+    path, staged = f"{root}/snapshots", f"{root}/rows"
+    # Staged by day, so that each batch reads its own day only.
+    snapshot_rows_job(spark, data_dir).withColumn("day", SS.key_day()) \
+        .repartitionByRange("day", "row_key").write.partitionBy("day").parquet(staged)
+    rows = spark.read.schema(SS.SCHEMA).parquet(staged)
     for (day,) in rows.select("day").distinct().orderBy("day").collect():
         SS.upsert_snapshots(spark, path, rows.filter(F.col("day") == day))
     return SS.read_store(spark, path)

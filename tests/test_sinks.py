@@ -36,6 +36,11 @@ def test_upsert_by_day_batches_is_idempotent(spark, small_dir):
     assert rows_of_spark(SS.read_store(spark, path)) == first == rows_of_spark(rows)
 
 
+def test_upserted_days_hold_every_snapshot(spark, small_dir):
+    assert rows_of_spark(PSK.upsert_snapshots_job(spark, small_dir)) == \
+        rows_of_spark(PSK.snapshot_rows_job(spark, small_dir))
+
+
 def test_last_write_wins(spark):
     path = f"{run_folder(spark, 'test_lww')}/s"
     a = spark.createDataFrame([("stock_store", "00000120251201093000", "old")],
