@@ -19,17 +19,21 @@ STOCK_STREAM_IDS = ("MD002", "010")
 INDEX_STREAM_IDS = ("MD001", "900")
 
 
+def in_session(time_col: str = "quote_time", open_hhmm: str = "09:30", close_hhmm: str = "15:00") -> F.Column:
+    """Whether epoch milliseconds lie strictly between open and close, local time."""
+    tod = F.pmod(F.col(time_col) + F.lit(LOCAL_OFFSET_MS), F.lit(DAY_MS))
+    return (tod > local_clock_ms(open_hhmm)) & (tod < local_clock_ms(close_hhmm))
+
+
 def filter_session(raw: DataFrame, open_hhmm: str = "09:30", close_hhmm: str = "15:00",
                    date=None, time_col: str = "quote_time") -> DataFrame:
     """Keep messages whose local time of day lies strictly between open and close.
 
     `date` (a 'yyyy-MM-dd' string) restricts the rows to one local trading day.
     """
-    t = F.col(time_col)
-    tod = F.pmod(t + F.lit(LOCAL_OFFSET_MS), F.lit(DAY_MS))
-    cond = t.isNotNull() & (tod > local_clock_ms(open_hhmm)) & (tod < local_clock_ms(close_hhmm))
+    cond = F.col(time_col).isNotNull() & in_session(time_col, open_hhmm, close_hhmm)
     if date is not None:
-        cond = cond & (local_date(F.timestamp_millis(t)) == F.lit(date).cast("date"))
+        cond = cond & (local_date(F.timestamp_millis(time_col)) == F.lit(date).cast("date"))
     return raw.filter(cond)
 
 
@@ -48,15 +52,20 @@ def filter_kind(raw: DataFrame, kind: str | None) -> DataFrame:
     return raw.filter(F.col("md_stream_id").isin(*ids))
 
 
+def has_prices() -> F.Column:
+    """Whether the last, high, low and open price are all given and not 0."""
+    cond = F.lit(True)
+    for c in ("trade_price", "high_price", "low_price", "open_price"):
+        cond = cond & F.col(c).isNotNull() & (F.col(c) != 0)
+    return cond
+
+
 def filter_valid_prices(raw: DataFrame) -> DataFrame:
     """Drop a message whose last, high, low or open price is null or 0.
 
     Negative prices pass, and the previous close is not checked.
     """
-    cond = F.lit(True)
-    for c in ("trade_price", "high_price", "low_price", "open_price"):
-        cond = cond & F.col(c).isNotNull() & (F.col(c) != 0)
-    return raw.filter(cond)
+    return raw.filter(has_prices())
 
 
 def instrument_kind() -> F.Column:
@@ -125,6 +134,32 @@ def clean_ticks(raw: DataFrame, kind: str | None = None, open_hhmm: str = "09:30
     return normalize_quotes(filter_kind(valid, kind)).select(*TICK_COLUMNS)
 
 
+OUTCOMES = ("no_key", "out_of_session", "bad_price", "other_stream", "stock_ticks", "index_ticks")
+
+
+def feed_health(raw: DataFrame) -> DataFrame:
+    """Per topic and local day, the messages delivered, redelivered and dropped, by reason.
+
+    A message is redelivered when one that arrived earlier in the same topic
+    has equal fields. Each message counts under the first check of clean_ticks
+    that it fails, or under the kind of tick that it becomes. Copies are
+    counted before the checks, so each distinct message is checked once.
+    """
+    same = [c for c in raw.columns if c != "msg_id"]
+    # Copies can share an arrival number; those of the lowest one are not redelivered.
+    copies = raw.groupBy(*same, "msg_id").agg(F.count(F.lit(1)).alias("n"))
+    distinct = copies.groupBy(*same).agg(F.sum("n").alias("n"), F.min_by("n", "msg_id").alias("first_n"))
+    outcome = (F.when(F.col("security_id").isNull() | F.col("quote_time").isNull(), "no_key")
+               .when(~in_session(), "out_of_session").when(~has_prices(), "bad_price")
+               .when(instrument_kind().isNull(), "other_stream")
+               .otherwise(F.concat(instrument_kind(), F.lit("_ticks"))))
+    day = local_date(F.timestamp_millis("quote_time"))
+    return distinct.select("topic", day.alias("trade_date"), "n", "first_n", outcome.alias("outcome")) \
+        .groupBy("topic", "trade_date").agg(
+            F.sum("n").alias("messages"), F.sum(F.col("n") - F.col("first_n")).alias("redelivered"),
+            *[F.sum(F.when(F.col("outcome") == o, F.col("n")).otherwise(0)).alias(o) for o in OUTCOMES])
+
+
 def clean_tick_stream(raw: DataFrame, kind: str | None = None, delay: str = "2 seconds",
                       open_hhmm: str = "09:30", close_hhmm: str = "15:00") -> DataFrame:
     """clean_ticks for a stream, with the event-time watermark set.

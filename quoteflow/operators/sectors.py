@@ -74,6 +74,28 @@ def sector_market_value(bars: DataFrame, members: DataFrame, market: str = "ss")
                       "pre_sector_nego_cap")
 
 
+def sector_base_values(day_klines: DataFrame, members: DataFrame, market: str = "ss") -> DataFrame:
+    """Per sector and day, the members' float value at their last close before that day.
+
+    A member's price is the close of its latest day candle before the date,
+    however old. Members without one, or without float shares, add nothing;
+    with no priced member at all base_value is null.
+    """
+    m = dedupe_members(members.filter(F.col("sec_abbr") == market)).select(
+        F.col("sec_code").alias("code"), "trade_date", "sector_code", "nego_cap", F.lit(None).alias("close"),
+        F.lit(True).alias("_member"))
+    k = day_klines.select("code", "trade_date", F.lit(None).alias("sector_code"), F.lit(None).alias("nego_cap"),
+                          "close", F.lit(False).alias("_member"))
+    # Candles and memberships in one sequence per code; the range ends the day before.
+    day = F.unix_date("trade_date")
+    before = Window.partitionBy("code").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    value = F.last("close", ignorenulls=True).over(before) * F.col("nego_cap")
+    return m.unionByName(k).withColumn("_value", value).filter("_member") \
+        .groupBy("sector_code", "trade_date").agg(
+            F.sum("_value").cast(VALUE).alias("base_value"), F.count("_value").alias("priced_count"),
+            F.count(F.lit(1)).alias("member_count"))
+
+
 def chain_levels(daily: DataFrame, base: int = BASE_LEVEL) -> DataFrame:
     """Fold each sector's days in order: a day's rounded level is the next day's base.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import bars as B
-from quoteflow.operators.clean import clean_ticks
+from quoteflow.operators.clean import clean_ticks, feed_health
 from quoteflow.operators.late import late_messages
 from quoteflow.operators.store import materialize
 from quoteflow.plans.sqltext import (
@@ -32,6 +32,11 @@ def clean_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks(spark, data_dir)
 
 
+def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report of each exchange's messages and why some never became ticks."""
+    return feed_health(read_quote_ticks(spark, data_dir))
+
+
 def latest_per_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest tick per kind, code and minute."""
     out = B.latest_per_window(ticks(spark, data_dir), "60 seconds", keys=("kind", "code"))
@@ -164,3 +169,30 @@ SELECT * FROM (
 WHERE (quote_time + 28800000) % 86400000 > 34200000 AND (quote_time + 28800000) % 86400000 < 54000000
   AND quote_time - quote_time % 60000 + 60000 <= watermark_ms
 """
+
+FEED_HEALTH_SQL = f"""
+WITH m AS (
+  SELECT *, min(msg_id) OVER (PARTITION BY topic, md_stream_id, security_id, symbol, trade_volume,
+           total_value_traded, pre_close_px, open_price, high_price, low_price, trade_price, close_px,
+           trading_phase_code, quote_time) AS first_id,
+         (quote_time + 28800000) % 86400000 AS clock,
+         least(abs(trade_price), abs(high_price), abs(low_price), abs(open_price)) = 0
+           OR trade_price + high_price + low_price + open_price IS NULL AS bad
+  FROM quote_ticks),
+c AS (
+  SELECT *, CASE WHEN security_id IS NULL OR quote_time IS NULL THEN 'no_key'
+                 WHEN clock <= 34200000 OR clock >= 54000000 THEN 'out_of_session'
+                 WHEN bad THEN 'bad_price'
+                 WHEN md_stream_id IN ('MD002', '010') THEN 'stock'
+                 WHEN md_stream_id IN ('MD001', '900') THEN 'index' ELSE 'other' END AS outcome
+  FROM m)
+SELECT topic, {local_date_of_ms('quote_time')} AS trade_date, count(*) AS messages,
+       count(*) FILTER (WHERE msg_id > first_id) AS redelivered,
+       count(*) FILTER (WHERE outcome = 'no_key') AS no_key,
+       count(*) FILTER (WHERE outcome = 'out_of_session') AS out_of_session,
+       count(*) FILTER (WHERE outcome = 'bad_price') AS bad_price,
+       count(*) FILTER (WHERE outcome = 'other') AS other_stream,
+       count(*) FILTER (WHERE outcome = 'stock') AS stock_ticks,
+       count(*) FILTER (WHERE outcome = 'index') AS index_ticks
+FROM c GROUP BY ALL
+"""

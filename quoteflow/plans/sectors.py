@@ -35,6 +35,11 @@ def sector_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_calendar(spark, data_dir))
 
 
+def sector_base_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sector's members are worth before each trading day."""
+    return S.sector_base_values(PK.stock_day_klines(spark, data_dir), read_sector_members(spark, data_dir))
+
+
 def chain_sector_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.chain_sector_levels(PK.stock_day_klines(spark, data_dir),
                                  read_sector_members(spark, data_dir),
@@ -164,3 +169,14 @@ _SECTOR_DAY = PK.day_klines_sql(SECTOR_MINUTE_BARS_SQL)
 SECTOR_KLINES_SQL = (f"{_SECTOR_DAY} UNION ALL "
                      f"{PK.period_klines_sql(_SECTOR_DAY, '2', 'week_first_txdate')} UNION ALL "
                      f"{PK.period_klines_sql(_SECTOR_DAY, '3', 'month_first_txdate')}")
+
+SECTOR_BASE_VALUES_SQL = f"""
+WITH k AS ({PK.STOCK_KLINE_DAY_SQL}),
+m AS (SELECT DISTINCT ON (sector_code, sec_code, trade_date) sector_code, sec_code, trade_date, nego_cap
+      FROM sector_members WHERE sec_abbr = 'ss'),
+p AS (SELECT m.sector_code, m.trade_date, m.nego_cap * k.close AS value
+      FROM m ASOF LEFT JOIN k ON k.code = m.sec_code AND k.trade_date < m.trade_date)
+SELECT sector_code, trade_date, CAST(sum(value) AS DECIMAL(38,4)) AS base_value, count(value) AS priced_count,
+       count(*) AS member_count
+FROM p GROUP BY sector_code, trade_date
+"""

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def read_product_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """Subscribe to the product topic from its earliest offset: msg_offset and payload.
+
+    Needs the Kafka connector on the classpath.
+    """
+    messages = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("subscribe", topic).option("startingOffsets", "earliest").load())
+    return messages.select(F.col("offset").alias("msg_offset"), F.col("value").cast("string").alias("payload"))
+
+
 def _json_type(v, path: str):
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 

@@ -26,6 +26,7 @@ CASES = [
     (Q.stock_change_metrics_job, Q.STOCK_CHANGE_METRICS_SQL),
     (Q.index_change_metrics_job, Q.INDEX_CHANGE_METRICS_SQL),
     (Q.price_range_job, Q.PRICE_RANGE_SQL),
+    (Q.feed_health_job, Q.FEED_HEALTH_SQL),
 ]
 
 
