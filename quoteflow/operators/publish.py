@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.times import archive_time_text, trade_time
+from quoteflow.functions.times import archive_time_text, parse_time, trade_time
+from quoteflow.schemas import BAR_COLUMNS, BAR_SCHEMA
 
 SNAPSHOT_STORES = {"stock": "stock_store", "index": "index_store", "sector": "sector_store"}
 JSON_OPTIONS = {"ignoreNullFields": "true"}
@@ -58,6 +59,11 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
+# Fields of an archive line after its time and trade date; sectors have no source.
+ARCHIVE_FIELDS = ("code", "name", "pre_close", "open", "high", "low", "close", "vol", "amt", "vol_day", "amt_day",
+                  "source")
+
+
 def _plain(c: str) -> F.Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
@@ -72,10 +78,7 @@ def archive_lines(bars: DataFrame, subject: str, with_source: bool = True) -> Da
     """
     fields = [F.coalesce(archive_time_text("event_time"), F.lit("")),
               F.coalesce(F.date_format("trade_date", "yyyy-MM-dd"), F.lit(""))]
-    fields += [_plain(c) for c in ("code", "name", "pre_close", "open", "high", "low", "close",
-                                   "vol", "amt", "vol_day", "amt_day")]
-    if with_source:
-        fields.append(_plain("source"))
+    fields += [_plain(c) for c in (ARCHIVE_FIELDS if with_source else ARCHIVE_FIELDS[:-1])]
     return bars.select(F.lit(subject).alias("subject"), "code", "window_start",
                        F.date_format("trade_date", "yyyyMMdd").alias("day"),
                        F.concat_ws("|", *fields).alias("line"))
@@ -98,3 +101,17 @@ def write_archive(lines: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BY
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value string, subject string, day string").text(path) \
         .select("subject", "day", F.col("value").alias("line"))
+
+
+def archived_bars(lines: DataFrame) -> DataFrame:
+    """Minute bars from archive lines; an empty or unreadable field is null."""
+    part = F.split("line", r"\|", -1)
+
+    def field(i: int) -> F.Column:
+        return F.nullif(F.get(part, F.lit(i)), F.lit(""))
+    types = {f.name: f.dataType for f in BAR_SCHEMA}
+    bars = lines.select(parse_time(field(0), "yyyy-MM-dd HH:mm:ss.SSS").alias("event_time"),
+                        field(1).try_cast("date").alias("trade_date"),
+                        *[field(i).try_cast(types[c]).alias(c) for i, c in enumerate(ARCHIVE_FIELDS, 2)])
+    return bars.withColumn("window_start", F.date_trunc("minute", "event_time")) \
+        .withColumn("trade_time", trade_time("event_time")).select(*BAR_COLUMNS)

@@ -87,6 +87,12 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return raw.filter(~F.col(DELETED)).drop(DELETED)
 
 
+def read_live(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The live rows of a keyed table; none if it has never been written."""
+    rows = read_keyed(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 def append_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int) -> None:
     """Add a stream's micro-batch to a keyed table without rewriting stored rows.
 

@@ -160,7 +160,7 @@ GROUP BY code, pre_close, {window_start_ms('_ms', 2000)}
 
 LATE_MESSAGES_SQL = """
 SELECT * FROM (
-  SELECT *, max(quote_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  SELECT *, max(quote_time) OVER (ORDER BY msg_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             - 2000 AS watermark_ms
   FROM quote_ticks
   WHERE security_id IS NOT NULL AND quote_time IS NOT NULL AND md_stream_id IN ('MD002', '010')

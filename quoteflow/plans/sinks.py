@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.operators import bars as B
 from quoteflow.operators import publish as PB
@@ -15,11 +16,11 @@ from quoteflow.operators import sectors as S
 from quoteflow.operators import snapshot_store as SS
 from quoteflow.operators import store as ST
 from quoteflow.operators.clean import filter_indices, filter_stocks
-from quoteflow.operators.klines import period_to_date
+from quoteflow.operators.klines import all_klines, join_calendar, period_to_date
 from quoteflow.plans import klines as PK
 from quoteflow.plans import quotes as Q
 from quoteflow.plans import sectors as PS
-from quoteflow.schemas import KLINE_COLUMNS, RAW_QUOTE
+from quoteflow.schemas import KLINE_COLUMNS, KLINE_SCHEMA, RAW_QUOTE
 from quoteflow.session import run_folder
 from quoteflow.sources.tables import read_calendar, read_quote_ticks, read_sector_members
 
@@ -145,14 +146,32 @@ def upsert_klines(spark: SparkSession, path: str, candles: DataFrame) -> None:
 
 
 def upsert_klines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles as of every trading day merged into the K-line tables."""
+    """Candles as of every trading day merged into the K-line tables, week after week.
+
+    Each week's month candles replace those that the week before has stored.
+    """
     path = f"{run_folder(spark, 'upsert_klines')}/klines"
-    day = PK.stock_day_klines(spark, data_dir)
-    as_of = day.select(*KLINE_COLUMNS).unionByName(
-        period_to_date(day, read_calendar(spark, data_dir), ("2", "3")))
-    upsert_klines(spark, path, as_of)
-    schema = day.select(*KLINE_COLUMNS).schema
-    return ST.read_keyed(spark, path, schema).select(*KLINE_COLUMNS)
+    calendar = read_calendar(spark, data_dir)
+    day = ST.materialize(PK.stock_day_klines(spark, data_dir).select(*KLINE_COLUMNS))
+    as_of = day.unionByName(period_to_date(day, calendar, ("2", "3")))
+    as_of = ST.materialize(join_calendar(as_of, calendar).select(*KLINE_COLUMNS, "week_first_txdate"))
+    for (week,) in as_of.select("week_first_txdate").distinct().orderBy("week_first_txdate").collect():
+        upsert_klines(spark, path, as_of.where(F.col("week_first_txdate").eqNullSafe(F.lit(week))))
+    return ST.read_live(spark, path, KLINE_SCHEMA).select(*KLINE_COLUMNS)
+
+
+def rebuild_klines(spark: SparkSession, archive: str, path: str, calendar: DataFrame) -> DataFrame:
+    """Rebuild the K-line tables of stocks, indices and sectors from archived minute bars alone.
+
+    The candles replace those stored at `path`, whose content is returned.
+    """
+    lines = PB.read_archive(spark, archive)
+    for subject in ("stock", "index", "sector"):
+        candles = all_klines(PB.archived_bars(lines.where(F.col("subject") == subject)), calendar)
+        ST.merge_into(spark, path, candles.select(F.lit(subject).alias("subject"), *KLINE_COLUMNS),
+                      ["subject", *KLINE_KEY], ["subject", *KLINE_PARTITIONS])
+    schema = T.StructType([T.StructField("subject", T.StringType()), *KLINE_SCHEMA])
+    return ST.read_live(spark, path, schema).select("subject", *KLINE_COLUMNS)
 
 
 def avro_quote_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

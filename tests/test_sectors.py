@@ -18,6 +18,7 @@ CASES = [
     (PS.sector_snapshots_job, PS.SECTOR_SNAPSHOTS_SQL),
     (PS.chain_sector_levels_job, PS.CHAIN_SECTOR_LEVELS_SQL),
     (PS.sector_klines_job, PS.SECTOR_KLINES_SQL),
+    (PS.sector_base_values_job, PS.SECTOR_BASE_VALUES_SQL),
 ]
 
 
