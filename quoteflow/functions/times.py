@@ -28,10 +28,6 @@ def local_millis(ts) -> Column:
     return F.unix_millis(_col(ts)) + F.lit(LOCAL_OFFSET_MS)
 
 
-def epoch_ms_local_millis(ms) -> Column:
-    return _col(ms) + F.lit(LOCAL_OFFSET_MS)
-
-
 def local_time_of_day_ms(ts) -> Column:
     """Milliseconds since local midnight."""
     return F.pmod(local_millis(ts), F.lit(DAY_MS))

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import parse_time, session_bounds, trade_time
 from quoteflow.operators import klines as K
+from quoteflow.operators.alerts import alert_inputs
+from quoteflow.operators.clean import clean_ticks, merge_exchanges
 from quoteflow.plans import klines as PK
 from quoteflow.sources import dimensions as D
-from quoteflow.sources.tables import read_calendar
+from quoteflow.sources.tables import read_calendar, read_quote_ticks
 from quoteflow.streaming.order_monitor import _resolve
+from quoteflow.streaming.quote_jobs import with_ingestion_time
 from tests.oracle import rows_of_spark
 
 
@@ -82,3 +85,19 @@ def test_ratio_on_integers(spark):
     df = spark.createDataFrame([(4041900, 316124), (0, 5), (7, 0)], "a bigint, b bigint")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [
         Decimal("12.79"), Decimal("0.00"), None]
+
+
+def test_merged_exchanges_are_the_whole_feed(spark, small_dir):
+    raw = read_quote_ticks(spark, small_dir)
+    merged = merge_exchanges(raw.where("topic = 'szse'"), raw.where("topic = 'sse'"))
+    assert rows_of_spark(merged) == rows_of_spark(raw.where("topic IN ('sse', 'szse')"))
+    inputs = alert_inputs(clean_ticks(merged, "stock"))
+    assert inputs.columns == ["code", "pre_close", "high", "low", "close", "event_time"]
+    assert inputs.count() == clean_ticks(merged, "stock").count() > 0
+
+
+def test_ingestion_time(spark):
+    arrived = dt.datetime(2025, 12, 1, 2)
+    events = spark.createDataFrame([(1, arrived)], "id int, timestamp timestamp")
+    assert with_ingestion_time(events, "timestamp").first().event_time == arrived
+    assert with_ingestion_time(events).first().event_time > arrived
