@@ -12,8 +12,6 @@ purge twice leaves the content unchanged. One writer per table at a time.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
