@@ -246,6 +246,26 @@ def test_license_places_and_notices(spark):
     assert got[4].labels == "" and (got[5].n_base, got[5].first_word) == (1, 1)
 
 
+def test_published_notices(spark):
+    """Notices as they are published, and relatives that must not be taken for them."""
+    texts = {
+        "gpl": """# This program is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation, either version 3 of the License, or
+            # (at your option) any later version.""",
+        "cc-by-nc": "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
+            provided that the following conditions are met:""",
+        "": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        " ": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "  ": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+            Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+            License, or (at your option) any later version."""}
+    docs = table(spark, [(i, f"intro words {text} and more", None, None) for i, text in enumerate(texts.values())])
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {i: label.strip() for i, label in enumerate(texts)}
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(40, 24))
