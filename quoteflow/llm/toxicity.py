@@ -5,27 +5,32 @@ once per text it occurs in, as Kneser-Ney's lower orders count contexts
 instead of occurrences. Counts are discounted, and the mass set free goes to
 counts shared by both classes, so a rare word looks alike to both models. What
 is compared is the log-likelihood per word.
+
+The words of a model grow with the corpus, so they stay a table that the words
+of the texts are joined with.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.batches import map_batches
 from quoteflow.llm.linking import saved
-from quoteflow.llm.words import hash_runs
+from quoteflow.llm.words import hash_runs, mix
 
 DISCOUNT = 2.0
 # Weight of the shared counts, in texts.
 SHARED = 5.0
 # Words are evidence once they are this many times (as a natural log) likelier
-# in toxic texts, and occur in at least LEAST_SHARE of those. So at most
-# (distinct words of a text) / LEAST_SHARE words are broadcast, however large
-# the corpus.
+# in toxic texts.
 LEAST_RATIO = 2.0
-LEAST_SHARE = 5e-4
 # Labelled texts on which the scale of the score is fitted.
 CALIBRATION_ROWS = 8_000
 DECISION = 0.7
@@ -40,38 +45,20 @@ def expressions(text: str | None) -> np.ndarray:
     return hash_runs(raw, _LETTERS[raw]).view(np.int64)
 
 
-def log_ratio(toxic, ordinary, texts: tuple[float, float]):
-    """Log of how much likelier words are in toxic texts, from the texts of each class that hold them."""
-    shared = (toxic + ordinary) / max(sum(texts), 1)
-    odds = [(np.maximum(n - DISCOUNT, 0) + SHARED * shared) / (total + SHARED)
+def word_weight(toxic: Column, ordinary: Column, texts: tuple[float, float]) -> Column:
+    """What a word adds to a text's evidence, from the texts of each class (toxic, ordinary) that hold it."""
+    shared = (toxic + ordinary) / sum(texts)
+    odds = [(F.greatest(n - DISCOUNT, F.lit(0.0)) + SHARED * shared) / (total + SHARED)
             for n, total in zip((toxic, ordinary), texts)]
-    return np.log(np.maximum(odds[0], 1e-300) / np.maximum(odds[1], 1e-300))
+    return F.when(toxic > DISCOUNT, F.greatest(F.log(odds[0] / odds[1]) - LEAST_RATIO, F.lit(0.0))).otherwise(0.0)
 
 
+@dataclass
 class ToxicityModel:
-    """Toxic expressions (sorted hashes) with their counts by class, and the scale of the score."""
-
-    def __init__(self, words, toxic, ordinary, texts: tuple[float, float]):
-        order = np.argsort(words)
-        self.words, self.toxic, self.ordinary = (np.asarray(x)[order] for x in (words, toxic, ordinary))
-        self.texts, self.scale = texts, np.inf
-        self.excess = self._excess(0, 0)
-
-    def _excess(self, less_toxic: int, less_ordinary: int) -> np.ndarray:
-        ratio = log_ratio(np.maximum(self.toxic - less_toxic, 0), np.maximum(self.ordinary - less_ordinary, 0),
-                          self.texts)
-        return np.maximum(ratio - LEAST_RATIO, 0)
-
-    def evidence(self, text: str | None, label: int | None = None) -> float:
-        """Excess log-likelihood ratio per word. With the label of a text that the
-        model has learned from, the text's own share of the counts is left out."""
-        words = expressions(text)
-        if not len(words) or not len(self.words):
-            return 0.0
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        at = at[self.words[at] == words]
-        excess = self.excess if label is None else self._excess(int(label == 1), int(label == 0))
-        return float(excess[at].sum() / len(words))
+    """Words (hashes) with their weights, if there are toxic texts, and the evidence at which a text counts as toxic."""
+
+    weights: DataFrame | None = None
+    scale: float = math.inf
 
     def fit_scale(self, evidence: np.ndarray, labels: np.ndarray) -> None:
         """Let the score reach DECISION where toxic and ordinary texts part best (by F1)."""
@@ -82,11 +69,62 @@ class ToxicityModel:
         if len(found) and (f1 * last).max() > 0:
             best = int((f1 * last).argmax())
             below = found[best + 1] if best + 1 < len(found) else 0.0
-            self.scale = (found[best] + max(below, found[best] / 4)) / 2
+            self.scale = float(found[best] + max(below, found[best] / 4)) / 2
+
+
+def text_evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Mean weight of each text's words: doc_id, evidence; one row per row of docs.
+
+    Each batch of texts sends a word once, with the numbers of the texts that
+    hold it, so frequent words do not gather in one task.
+    """
+    def list_words():
+        task, batches = TaskContext.get().partitionId(), 0
+
+        def step(rows):
+            nonlocal batches
+            first = (task << 40) + (batches << 20)
+            batches += 1
+            found = [expressions(text) for text in rows["text"]]
+            sizes = np.array([len(x) for x in found])
+            owner = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
+            every = np.concatenate(found)
+            order = np.argsort(every, kind="stable")
+            words, starts = np.unique(every[order], return_index=True)
+            ends = np.append(starts, len(every)).astype(np.int32) * 4
+            holders = pa.Array.from_buffers(pa.binary(), len(words), [
+                None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(owner[order]))])
+            # Texts travel along as rows without holders, spread by their number.
+            texts = first + np.arange(len(found), dtype=np.int64)
+            return {"word": np.concatenate((words, mix(texts.view(np.uint64)).view(np.int64))),
+                    "text_no": np.concatenate((np.full(len(words), first), texts)),
+                    "holders": pa.concat_arrays([holders, pa.nulls(len(found), pa.binary())]),
+                    "doc_id": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(rows["doc_id"], pa.int64())]),
+                    "size": np.concatenate((np.zeros(len(words), np.int64), sizes))}
+        return step
 
-    def score(self, text: str | None) -> float:
-        ratio = self.evidence(text) / self.scale
-        return ratio / (ratio + (1 - DECISION) / DECISION)
+    def add_up():
+        def step(rows):
+            held = [np.frombuffer(x or b"", np.int32) for x in rows["holders"]]
+            sizes = [len(x) for x in held]
+            texts = np.repeat(np.array(rows["text_no"], np.int64), sizes) + np.concatenate(held)
+            texts, at = np.unique(texts, return_inverse=True)
+            total = np.bincount(at, np.repeat(np.array(rows["weight"], float), sizes), len(texts))
+            own = [i for i, x in enumerate(rows["holders"]) if x is None]
+            return {"text_no": [*texts.tolist(), *(rows["text_no"][i] for i in own)],
+                    "total": [*total.tolist(), *[0.0] * len(own)],
+                    "doc_id": [*[None] * len(texts), *(rows["doc_id"][i] for i in own)],
+                    "size": [*[0] * len(texts), *(rows["size"][i] for i in own)]}
+        return step
+
+    listed = map_batches(docs.select("doc_id", "text"),
+                         "word long, text_no long, holders binary, doc_id long, size long", list_words)
+    # Both sides grow with the corpus.
+    weighed = listed.join(weights.hint("merge"), "word", "left").where("weight is not null or holders is null") \
+        .select("text_no", "holders", "doc_id", "size", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    return map_batches(weighed, "text_no long, total double, doc_id long, size long", add_up).groupBy("text_no") \
+        .agg(F.max("doc_id").alias("doc_id"), (F.sum("total") / F.greatest(F.sum("size"), F.lit(1))).alias("evidence")) \
+        .select("doc_id", "evidence")
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -133,29 +171,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                    "toxicity")
     total = counts.where("word is null").first()
     if total is None or not total["toxic"]:
-        none = np.zeros(0, np.int64)
-        return ToxicityModel(none, none, none, (0, 0))
+        return ToxicityModel()
     texts = float(total["toxic"]), float(total["ordinary"])
-    # A first cut in SQL; the exact ratio is the model's.
-    likely = counts.where("word is not null").where(F.col("toxic") > DISCOUNT) \
-        .where(F.col("toxic") >= LEAST_SHARE * texts[0]) \
-        .where(F.col("toxic") / texts[0] > F.greatest(F.col("ordinary") - DISCOUNT - 1, F.lit(0)) / max(texts[1], 1)) \
-        .toPandas()
-    kept = likely[log_ratio(likely["toxic"], np.maximum(likely["ordinary"] - 1, 0), texts) > LEAST_RATIO]
-    model = ToxicityModel(kept["word"].to_numpy(), kept["toxic"].to_numpy(), kept["ordinary"].to_numpy(), texts)
+
+    def weights(less_toxic: int = 0, less_ordinary: int = 0) -> DataFrame:
+        left = [F.greatest(F.col(name) - less, F.lit(0)) for name, less in
+                (("toxic", less_toxic), ("ordinary", less_ordinary))]
+        return counts.where("word is not null").select("word", word_weight(*left, texts).alias("weight")) \
+            .where("weight <> 0")
 
     share = min(1.0, CALIBRATION_ROWS / sum(texts))
     sample = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < share * 1_000_000)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def rate():
-        def step(rows):
-            return {"evidence": [shared.value.evidence(x, y) for x, y in zip(rows["text"], rows["toxic"])],
-                    "toxic": rows["toxic"]}
-        return step
-
-    rated = map_batches(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"),
-                        "evidence double, toxic int", rate).toPandas()
+    sampled = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity")
+    # A text's own share of the counts is left out.
+    rated = [text_evidence(sampled.where(F.col("toxic") == label), weights(label, 1 - label))
+             .select("evidence", F.lit(label).alias("toxic")) for label in (0, 1)]
+    rated = rated[0].unionByName(rated[1]).toPandas()
+    model = ToxicityModel(weights())
     model.fit_scale(rated["evidence"].to_numpy(), rated["toxic"].to_numpy())
     return model
 
@@ -165,12 +197,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts score 0. Only doc_id and text are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        def step(rows):
-            scores = [shared.value.score(text) for text in rows["text"]]
-            return {"doc_id": rows["doc_id"], "score": scores, "predicted": [int(s >= DECISION) for s in scores]}
-        return step
-
-    return map_batches(docs.select("doc_id", "text"), "doc_id long, score double, predicted int", start)
+    if model.weights is None or math.isinf(model.scale):
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    ratio = F.col("evidence") / model.scale
+    return text_evidence(docs, model.weights) \
+        .select("doc_id", (ratio / (ratio + (1 - DECISION) / DECISION)).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= DECISION).cast("int"))

@@ -217,6 +217,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.predicted for r in toxicity.score_toxicity(docs, empty).collect()} == {0}
 
 
+def test_rare_toxic_words_count_in_large_corpora(spark):
+    # Made-up insults, each in 4 of 10,000 toxic texts.
+    texts = [f"plain words {'insult' + str(i // 4) if i < 10_000 else 'again'}" for i in range(20_000)]
+    docs = table(spark, [(i, text, None, None) for i, text in enumerate(texts)])
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") < 10_000).cast("int").alias("toxic"))
+    new = table(spark, [(1, "insult7", None, None), (1, "again", None, None), (None, "insult9 insult8", None, None)])
+    got = toxicity.score_toxicity(new, toxicity.learn_toxicity(docs, labels)).collect()
+    assert sorted((r.doc_id or 0, r.predicted) for r in got) == [(0, 1), (1, 0), (1, 1)]
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["schu", "tzen", "ber"]}
