@@ -8,6 +8,8 @@ after correcting for the filters' false positives.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ LEAST_SHARE = 2e-5
 LIFT = 0.25
 SLOTS = 1 << 21
 PROBES = 3
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 UNDETERMINED = "und"
 # Texts are rejected when no language knows this share of their n-grams; texts
 # of fewer characters than SHORT_TEXT give too little evidence for that.
@@ -58,22 +60,29 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 class LanguageFilter:
-    """Languages, the slots' bitmasks, and each language's false-positive rate."""
+    """Languages, the slots' bitmasks, and each language's false-positive rate.
+
+    A slot has one mask for every MASK_BITS languages.
+    """
 
     def __init__(self, languages: list[str], grams: list[np.ndarray]):
-        self.languages, self.masks = languages, np.zeros(SLOTS, np.uint64)
+        self.languages = languages
+        self.masks = np.zeros((max(1, -(-len(languages) // MASK_BITS)), SLOTS), np.uint64)
         for i, own in enumerate(grams):
             for at in _slots(own):
-                self.masks[at] |= np.uint64(1 << i)
-        self.false = np.array([((self.masks >> np.uint64(i)) & np.uint64(1)).mean() ** PROBES
-                               for i in range(len(languages))])
+                self.masks[i // MASK_BITS, at] |= np.uint64(1 << i % MASK_BITS)
+        self.false = (self._held(self.masks) / SLOTS) ** PROBES
+
+    def _held(self, masks: Sequence[np.ndarray]) -> np.ndarray:
+        """In how many of the given masks each language's bit is set."""
+        return np.array([np.count_nonzero(masks[i // MASK_BITS] & np.uint64(1 << i % MASK_BITS))
+                         for i in range(len(self.languages))])
 
     def shares(self, text: str | None) -> np.ndarray:
         """Share of the text's n-grams that each language contains, without false positives."""
         grams = letter_grams(text)
         a, b, c = _slots(grams)
-        found = self.masks[a] & self.masks[b] & self.masks[c]
-        held = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.languages))])
+        held = self._held([own[a] & own[b] & own[c] for own in self.masks])
         return np.clip((held / max(len(grams), 1) - self.false) / (1 - self.false), 0, 1)
 
     def determined(self, text: str | None) -> bool:
@@ -134,8 +143,6 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
     counts = saved(counts, "languages")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask holds {MOST_LANGUAGES}")
     if not languages:
         return LanguageFilter([], [])
     sizes = spark.createDataFrame([(k, float(v)) for k, v in totals.items()], "lang string, total double")

@@ -243,6 +243,18 @@ def test_language_on_held_out_texts(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(120), 902}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    rng = random.Random(6)
+    # Made-up languages, each with letters of its own.
+    rows = [(i, " ".join("".join(chr(0x4E00 + 10 * (i % 130) + rng.randrange(10)) for _ in range(3))
+                         for _ in range(60)), f"l{i % 130}", None) for i in range(260)]
+    docs = table(spark, rows)
+    model = language_id.learn_languages(docs)
+    assert len(model.languages) == 130
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()}
+    assert got == {i: lang for i, _, lang, _ in rows}
+
+
 def test_license_places_and_notices(spark):
     notice = next(iter(license_scan.NOTICES))
     rows = [(0, "Released under the MIT\nLicense, under the mit license"), (1, "CC-BY-NC cc by nc by"), (2, None),
