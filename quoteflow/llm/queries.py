@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, license_scan, mixing,
-                           pii, token_store, toxicity)
+from quoteflow.llm import (byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, license_scan, merkle,
+                           mixing, pii, token_store, toxicity)
 from quoteflow.session import run_folder
 from quoteflow.sources.tables import read_table
 
@@ -84,3 +84,21 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def merkle_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root digest of all documents and every document's proof, checked on a copy with some changed rows.
+
+    In the copy, a seventh of the documents state one character too many.
+    """
+    docs = read_table(spark, data_dir, "documents")
+
+    def digest(n_chars):
+        return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+
+    leaves = docs.withColumn("leaf", digest(F.col("n_chars"))) \
+        .withColumn("copy", F.when(_fold(7) == 0, digest(F.col("n_chars") + 1)).otherwise(F.col("leaf")))
+    proven = merkle.prove_rows(leaves, "lang", "doc_id", ["copy"])
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                         merkle.fold_proof(F.col("copy"), F.col("proof")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
