@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (byte_bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, license_scan, merkle,
-                           mixing, pii, token_store, toxicity)
+from quoteflow.llm import (byte_bpe, embedding_dedup, exact_dedup, hidden_markov, jaccard_join, language_id,
+                           license_scan, merkle, mixing, pii, token_store, toxicity)
 from quoteflow.session import run_folder
 from quoteflow.sources.tables import read_table
 
@@ -102,3 +102,12 @@ def merkle_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
                          merkle.fold_proof(F.col("copy"), F.col("proof")).alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def text_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a hidden Markov model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = hidden_markov.learn_markov(docs.where(_fold(10) != 0))
+    return hidden_markov.score_texts(docs, model).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
