@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (byte_bpe, embedding_dedup, exact_dedup, hidden_markov, jaccard_join, language_id,
-                           license_scan, merkle, mixing, pii, token_store, toxicity)
+from quoteflow.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, hidden_markov, jaccard_join,
+                           language_id, license_scan, merkle, mixing, pii, token_store, toxicity)
 from quoteflow.session import run_folder
 from quoteflow.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def text_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hidden_markov.score_texts(docs, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
