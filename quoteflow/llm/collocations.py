@@ -6,8 +6,8 @@ chunks wherever they stand, and each distinct chunk is searched once, with its f
 weight. Neighbouring chunks overlap, so that no phrase is cut; a phrase belongs
 to the chunk in whose own part it starts.
 
-A frequent phrase has frequent parts only. So words are counted first, then
-pairs of words that may be frequent, then longer phrases made of such pairs. What may be
+A frequent phrase has frequent parts only. So words are counted first, and then,
+length by length, phrases whose two parts of one word less may be frequent. What may be
 frequent is looked up in a bit filter of fixed size. It can let rare phrases
 through, which costs time but no correctness: phrases are counted by their text.
 """
@@ -132,55 +132,47 @@ def _bit_filter(phrases: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
-def _count(dictionary: DataFrame, sizes: range, least: int, bits: np.ndarray | None = None) -> DataFrame:
-    """Phrases of the given sizes that occur at least `least` times: lang, phrase, words, f.
+def _count(dictionary: DataFrame, size: int, least: int, bits: np.ndarray | None = None) -> DataFrame:
+    """Phrases of `size` words that occur at least `least` times: lang, phrase, words, f.
 
-    With a filter of phrases one word shorter than the smallest size, only phrases are counted
-    whose every part of that length may be frequent.
+    With a filter of the frequent phrases one word shorter, only phrases are
+    counted whose first and last words up to that length may be frequent.
     """
     shared = dictionary.sparkSession.sparkContext.broadcast(bits)
-    part = sizes[0] - 1
 
     def start():
         def step(rows):
             text, lengths = b"\n".join(rows["chunk"]), np.array([len(c) + 1 for c in rows["chunk"]])
             words, offsets = Words(text), np.concatenate(([0], np.cumsum(lengths)))
+            count = len(words.starts) - size + 1
+            if count < 1:
+                return None
             chunk = np.searchsorted(offsets, words.starts, side="right") - 1
-            own = words.starts < offsets[chunk] + np.array(rows["own"])[chunk]
-            weight, seed = np.array(rows["n"])[chunk], _language_hashes(rows["lang"])[chunk]
+            seed = _language_hashes(rows["lang"])[chunk]
+            keep = (words.starts < offsets[chunk] + np.array(rows["own"])[chunk])[:count] \
+                & (words.pieces[:count] == words.pieces[size - 1:])
             if shared.value is not None:
-                good = _may_be_frequent(shared.value, _phrase_hashes(seed, words.hashes, part))
-            out = {"lang": [], "phrase": [], "words": [], "n": []}
-            for size in sizes:
-                count = len(words.starts) - size + 1
-                if count < 1:
-                    break
-                keep = own[:count] & (words.pieces[:count] == words.pieces[size - 1:])
-                if shared.value is not None:
-                    for i in range(size - part + 1):
-                        keep &= good[i:count + i]
-                at = np.flatnonzero(keep)
-                _, first, same = np.unique(_phrase_hashes(seed, words.hashes, size)[at], return_index=True, return_inverse=True)
-                total = np.bincount(same, weight[at], len(first)).astype(np.int64)
-                first = at[first]
-                out["phrase"] += [text[a:b].decode("utf-8") for a, b in zip(
-                    words.starts[first].tolist(), words.ends[first + size - 1].tolist())]
-                out["lang"] += [rows["lang"][i] for i in chunk[first].tolist()]
-                out["words"] += [size] * len(first)
-                out["n"] += total.tolist()
-            return out if out["n"] else None
+                good = _may_be_frequent(shared.value, _phrase_hashes(seed, words.hashes, size - 1))
+                keep &= good[:-1] & good[1:]
+            at = np.flatnonzero(keep)
+            _, first, same = np.unique(_phrase_hashes(seed, words.hashes, size)[at], return_index=True, return_inverse=True)
+            total = np.bincount(same, np.array(rows["n"])[chunk[at]], len(first)).astype(np.int64)
+            first = at[first]
+            return {"lang": [rows["lang"][i] for i in chunk[first].tolist()], "n": total,
+                    "phrase": [text[a:b].decode("utf-8") for a, b in zip(
+                        words.starts[first].tolist(), words.ends[first + size - 1].tolist())]}
         return step
 
-    return map_batches(dictionary.select("lang", "chunk", "own", "n"), "lang string, phrase string, words long, n long", start) \
-        .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    return map_batches(dictionary.select("lang", "chunk", "own", "n"), "lang string, phrase string, n long", start) \
+        .groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least) \
+        .select("lang", "phrase", F.lit(size).alias("words"), "f")
 
 
 def frequent_phrases(dictionary: DataFrame, least: int = LEAST) -> DataFrame:
     """All phrases of up to LONGEST words that occur at least `least` times within pieces: lang, phrase, words, f."""
-    found = [saved(_count(dictionary, range(1, 2), least), "phrases")]
-    for sizes in (range(2, 3), range(3, LONGEST + 1)):
-        bits = _bit_filter(found[-1], sizes[0] - 1)
-        found.append(saved(_count(dictionary, sizes, least, bits), "phrases"))
+    found = [saved(_count(dictionary, 1, least), "phrases")]
+    for size in range(2, LONGEST + 1):
+        found.append(saved(_count(dictionary, size, least, _bit_filter(found[-1], size - 1)), "phrases"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -203,16 +195,16 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
         return F.array_join(F.slice("_words", start, length), " ")
 
     counts = frequent.select("lang", "phrase", "f")
-    cuts = phrases.withColumn("_cut", F.explode(F.expr("sequence(1, int(words) - 1)"))) \
+    cuts = phrases.withColumn("_cut", F.explode(F.expr("sequence(1, words - 1)"))) \
         .select("lang", "phrase", "words", F.col("f").alias("a"), "_cut", part(F.lit(1), F.col("_cut")).alias("_first"),
-                part(F.col("_cut") + 1, F.col("words").cast("int")).alias("_rest")) \
+                part(F.col("_cut") + 1, F.col("words")).alias("_rest")) \
         .join(counts.select("lang", F.col("phrase").alias("_first"), F.col("f").alias("l")), ["lang", "_first"]) \
         .join(counts.select("lang", F.col("phrase").alias("_rest"), F.col("f").alias("r")), ["lang", "_rest"]) \
         .join(totals, "lang")
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(
         F.min(F.struct(F.expr(SCORE).alias("score"), "_cut", "l", "r")).alias("_weakest"))
     inner = phrases.where("words > 2").select("lang", "f", "_words", F.explode(F.expr(
-        "flatten(transform(sequence(2, int(words) - 1), s -> transform(sequence(1, int(words) - s + 1), i -> struct(i, s))))"
+        "flatten(transform(sequence(2, words - 1), s -> transform(sequence(1, words - s + 1), i -> struct(i, s))))"
     )).alias("_part")).groupBy("lang", part(F.col("_part.i"), F.col("_part.s")).alias("phrase")).agg(F.max("f").alias("_longer"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return scored.join(inner, ["lang", "phrase"], "left").where("_longer is null or _longer < a") \
