@@ -1,24 +1,37 @@
-"""Keyed Parquet tables with merge (upsert), keyed delete and append-if-absent.
-
-A table is a Parquet folder partitioned by a few low-cardinality columns
-(for example store and day). A merge touches only the partitions its rows
-fall in: it reads those partitions, replaces rows by key, cuts the lineage
-with a reliable checkpoint in the shared checkpoint folder, and overwrites
-just those partitions (dynamic partition overwrite). Deletes rewrite the
-touched partitions with the deleted rows marked (tombstones), which readers
-skip, so no folder is ever removed by hand. Applying the same batch or
-purge twice leaves the content unchanged. One writer per table at a time.
+"""Keyed Parquet tables with merge (upsert), keyed delete, and batches added by streams.
+
+A table is a folder, partitioned by a few low-cardinality columns (for
+example store and day):
+
+* `merged/` holds what merges write. A merge reads only the partitions that
+  its rows fall in, and writes them anew beside the old ones: each partition
+  has two slots, used in turn.
+* `batches/` holds the micro-batches of streams as they came. The next merge folds
+  them in.
+* `_manifest` says which slot of each partition counts, and up to which
+  batch the merged part reaches. It is replaced last, in one step. So readers,
+  also those after a merge was killed half-way, see the old or the new
+  table and never a mixture. A reader can finish while one merge runs, but not two.
+
+Applying the same batch or purge twice leaves the content unchanged. One writer
+merges into a table at a time; a stream may add batches meanwhile.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.session import checkpoint_root
 
-DELETED = "_deleted"
+NO_BATCH = -1
+# Older than every batch, and newer.
+_FIRST, _LAST = -2, 1 << 62
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -35,101 +48,154 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(
-        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
-
-
-def _with_flag(schema: T.StructType) -> T.StructType:
-    if DELETED in schema.fieldNames():
-        return schema
-    return T.StructType(schema.fields + [T.StructField(DELETED, T.BooleanType())])
-
-
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    """Whether the table was written by per-batch appends (batch=<id> folders)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.listStatus(hpath)
-    while status:
-        dirs = [s for s in status if s.isDirectory() and "=" in s.getPath().getName()]
-        if not dirs:
-            return False
-        if dirs[0].getPath().getName().startswith("batch="):
-            return True
-        status = fs.listStatus(dirs[0].getPath())
-    return False
-
-
-def _read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    # The table's own schema, partition columns included, so that partition
-    # values keep their types (a k_type '1' stays a string).
-    if not table_exists(spark, path):
-        return None
-    full = _with_flag(schema)
-    if _has_batches(spark, path):
-        full = T.StructType(full.fields + [T.StructField("batch", T.LongType())])
-        return spark.read.option("basePath", path).schema(full).parquet(path).drop("batch")
-    return spark.read.option("basePath", path).schema(full).parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The live rows of a keyed table, or None if it has never been written."""
-    raw = _read_raw(spark, path, schema)
-    if raw is None:
+class _Files:
+    """The few file operations that a table needs besides reading and writing rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.jvm, self.conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        self.gateway = spark.sparkContext._gateway
+        self.fs = self.path(path).getFileSystem(self.conf)
+
+    def path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(name)
+
+    def read(self, name: str) -> str | None:
+        path = self.path(name)
+        if not self.fs.exists(path):
+            return None
+        stream = self.fs.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def replace(self, name: str, text: str) -> None:
+        """Write a file beside the old one and put it in its place in one step."""
+        new = self.path(f"{name}.new")
+        stream = self.fs.create(new, True)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+        options = self.jvm.org.apache.hadoop.fs.Options
+        choice = self.gateway.new_array(options.Rename, 1)
+        choice[0] = options.Rename.OVERWRITE
+        where = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self.conf)
+        where.rename(new, self.path(name), choice)
+
+    def complete_batches(self, name: str) -> list[int]:
+        """Numbers of the batches below a folder that were written to their end."""
+        path = self.path(name)
+        if not self.fs.exists(path):
+            return []
+        found = [s.getPath() for s in self.fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
+        return [int(p.getName()[6:]) for p in found if self.fs.exists(self.path(f"{p}/_SUCCESS"))]
+
+    def part(self, column: str, value: str | None) -> str:
+        """The folder name that Spark gives to a partition value."""
+        if value is None or value == "":
+            return f"{column}=__HIVE_DEFAULT_PARTITION__"
+        return f"{column}={self.jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)}"
+
+
+class KeyedTable:
+    """One state of a table: the manifest as it was when this object was made."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.files = spark, path.rstrip("/"), _Files(spark, path)
+        state = json.loads(self.files.read(f"{self.path}/_manifest") or "{}")
+        self.slots: dict[str, int] = state.get("slots", {})
+        self.folded: int = state.get("folded", NO_BATCH)
+        self.waiting = [b for b in self.files.complete_batches(f"{self.path}/batches") if b > self.folded]
+
+    @property
+    def exists(self) -> bool:
+        return bool(self.slots or self.waiting or self.folded > NO_BATCH)
+
+    def merged_rows(self, schema: T.StructType, parts: Collection[str]) -> DataFrame:
+        """Rows of the given partitions, without waiting batches."""
+        folders = [f"{self.path}/merged/slot={self.slots[p]}/{p}" for p in parts if p in self.slots]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", f"{self.path}/merged").schema(schema).parquet(*folders) \
+            .select(*schema.fieldNames())
+
+    def waiting_rows(self, schema: T.StructType) -> DataFrame:
+        """Rows of batches that no merge has folded in, with their `batch`."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        if not self.waiting:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.option("basePath", f"{self.path}/batches").schema(full) \
+            .parquet(*[f"{self.path}/batches/batch={b}" for b in self.waiting]).select(*full.fieldNames())
+
+    def parts_of(self, rows: DataFrame, partition_cols: list[str]) -> dict[str, tuple]:
+        """Folder names of the partitions that rows fall in (metadata: a few per store and day)."""
+        values = rows.select(*[F.col(c).cast("string").alias(c) for c in partition_cols]).distinct().collect()
+        return {"/".join(map(self.files.part, partition_cols, row)): tuple(row) for row in values}
+
+    def replace(self, rows: DataFrame, touched: Collection[str], left: dict[str, tuple], partition_cols: list[str],
+                sort_cols: list[str]) -> None:
+        """Let `rows`, which fall in the partitions `left`, take the place of all `touched` partitions.
+
+        Rows are written in ranges of partition and key: a large day is spread over
+        several tasks, and each file covers a sorted key range, so Parquet's
+        statistics serve key-range scans.
+        """
+        def key(values):
+            return F.concat_ws("\u0001", *[F.coalesce(v, F.lit("\u0000")) for v in values])
+
+        used = [key(map(F.lit, values)) for part, values in left.items() if self.slots.get(part) == 0]
+        slot = F.lit(0)
+        if used:
+            slot = F.when(key([F.col(c).cast("string") for c in partition_cols]).isin(used), 1).otherwise(0)
+        (rows.withColumn("slot", slot).repartitionByRange(*partition_cols, *sort_cols)
+         .sortWithinPartitions("slot", *partition_cols, *sort_cols)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slot", *partition_cols).parquet(f"{self.path}/merged"))
+        slots = {p: s for p, s in self.slots.items() if p not in touched}
+        slots |= {p: int(self.slots.get(p) == 0) for p in left}
+        state = {"folded": max([self.folded, *self.waiting]), "slots": slots}
+        self.files.replace(f"{self.path}/_manifest", json.dumps(state))
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType,
+               only: dict[str, Collection[str]] | None = None) -> DataFrame | None:
+    """The rows of a keyed table, or None if it has never been written.
+
+    `only` names partition columns with the values wanted (as text); no
+    other merged partition is even listed.
+    """
+    table = KeyedTable(spark, path)
+    if not table.exists:
         return None
-    return raw.filter(~F.col(DELETED)).drop(DELETED)
-
-
-def read_live(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The live rows of a keyed table; none if it has never been written."""
-    rows = read_keyed(spark, path, schema)
+    parts = table.slots
+    for column, values in (only or {}).items():
+        wanted = {table.files.part(column, v) for v in values}
+        parts = [p for p in parts if not wanted.isdisjoint(p.split("/"))]
+    rows = table.merged_rows(schema, parts)
+    if table.waiting:
+        waiting = table.waiting_rows(schema).drop("batch")
+        for column, values in (only or {}).items():
+            waiting = waiting.where(F.col(column).cast("string").isin(list(values)))
+        rows = rows.unionByName(waiting)
+    return rows
+
+
+def read_live(spark: SparkSession, path: str, schema: T.StructType,
+              only: dict[str, Collection[str]] | None = None) -> DataFrame:
+    """The rows of a keyed table; none if it has never been written."""
+    rows = read_keyed(spark, path, schema, only)
     return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def append_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int) -> None:
-    """Add a stream's micro-batch to a keyed table without rewriting stored rows.
+    """Add a stream's micro-batch to a keyed table without reading or rewriting stored rows.
 
     In append-mode streaming each key (a closed window) is emitted once, so a
-    batch only adds rows. They land in their own `batch=<id>` sub-folders; a
-    replay of the same batch after a failure overwrites exactly those folders,
+    batch only adds rows. They land in the batch's own folder, which counts once it is complete; a
+    replay of the same batch after a failure overwrites exactly that folder,
     so the table never holds a batch twice.
     """
-    out = df.withColumn(DELETED, F.lit(False)).withColumn("batch", F.lit(batch_id).cast("long"))
-    (out.repartition(*partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols, "batch")
-     .parquet(path))
-
-
-def _partition_key(partition_cols: list[str]) -> F.Column:
-    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
-                                   for c in partition_cols])
-
-
-def _touched_filter(batch: DataFrame, partition_cols: list[str]):
-    """Predicate selecting the partitions a batch touches.
-
-    The list of touched partitions is metadata (a few per batch: one per
-    store and day), so it is fetched to the driver. The predicate reads only
-    partition columns, so Spark prunes the scan to those folders.
-    """
-    parts = [r[0] for r in batch.select(_partition_key(partition_cols).alias("p"))
-             .distinct().collect()]
-    return _partition_key(partition_cols).isin(parts), parts
-
-
-def _write(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]):
-    # Range partitioning on (partition columns, key): a large day is spread
-    # over several tasks, and each file covers a contiguous, sorted key range,
-    # so Parquet min/max statistics serve key-range scans.
-    (df.repartitionByRange(*partition_cols, *sort_cols)
-     .sortWithinPartitions(*partition_cols, *sort_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols) \
+        .parquet(f"{path.rstrip('/')}/batches/batch={batch_id}")
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], version_cols: list[str] | None):
@@ -140,98 +206,64 @@ def latest_per_key(df: DataFrame, key_cols: list[str], version_cols: list[str] |
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _stored_partitions(spark, path, cond, columns, schema):
-    raw = _read_raw(spark, path, schema)
-    if raw is None:
-        return None
-    return raw.filter(cond).select(*columns, DELETED)
-
-
-def _matching(df: DataFrame, keys: DataFrame, key_cols: list[str], how: str) -> DataFrame:
-    """Join on the key columns, a null matching a null; `how` keeps the rows of `df`."""
-    other = keys.withColumnsRenamed({c: f"_key_{c}" for c in key_cols})
-    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols]
-    return df.join(other, same, how).drop(*[f"_key_{c}" for c in key_cols])
-
-
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
                partition_cols: list[str], version_cols: list[str] | None = None,
                keep_existing: bool = False) -> None:
-    """Upsert `batch` into the keyed table at `path`.
+    """Upsert `batch` into the keyed table at `path`, and fold in the batches of streams.
 
     A batch row replaces the stored row with the same key. With
     `version_cols`, the row with the greater version wins, so replaying an
-    old batch cannot undo a newer one. With `keep_existing`, live stored rows
+    old batch cannot undo a newer one. With `keep_existing`, stored rows
     win and only new keys are added (an idempotent append, as for an outbox).
     Partition columns must be functions of the key.
     """
-    batch = latest_per_key(batch, key_cols, version_cols) \
-        .withColumn(DELETED, F.lit(False)).persist()
-    cond, parts = _touched_filter(batch, partition_cols)
-    if not parts:
-        batch.unpersist()
-        return
-    cols = [c for c in batch.columns if c != DELETED]
-    old = _stored_partitions(spark, path, cond, cols, batch.schema)
-    if old is None or old.isEmpty():
-        # Nothing stored is replaced, so the batch can be written as it is.
-        _write(batch, path, partition_cols, key_cols)
-        batch.unpersist()
-        return
-    if keep_existing:
-        live = old.filter(~F.col(DELETED))
-        merged = old.unionByName(_matching(batch, live.select(*key_cols), key_cols, "left_anti"))
-        merged = latest_per_key(merged.withColumn("_live", ~F.col(DELETED)), key_cols,
-                                ["_live"]).drop("_live")
-    elif version_cols:
-        merged = latest_per_key(old.filter(~F.col(DELETED)).unionByName(batch), key_cols,
-                                version_cols)
-        merged = merged.unionByName(_matching(old.filter(F.col(DELETED)), merged.select(*key_cols),
-                                              key_cols, "left_anti"))
-    else:
-        merged = _matching(old, batch.select(*key_cols), key_cols, "left_anti").unionByName(batch)
-    # The merged partitions are read from the table they replace, so the
-    # lineage is cut with a reliable checkpoint before overwriting.
-    _write(materialize(merged), path, partition_cols, key_cols)
+    table = KeyedTable(spark, path)
+    batch = latest_per_key(batch, key_cols, version_cols).persist()
+    touched, rows = table.parts_of(batch, partition_cols), []
+    if table.waiting:
+        waiting = table.waiting_rows(batch.schema)
+        touched |= table.parts_of(waiting, partition_cols)
+        rows.append(waiting)
+    if touched:
+        if not table.slots.keys().isdisjoint(touched):
+            rows.append(table.merged_rows(batch.schema, touched).withColumn("batch", F.lit(NO_BATCH)))
+        merged = batch
+        if rows:
+            rows.append(batch.withColumn("batch", F.lit(_FIRST if keep_existing else _LAST)))
+            merged = latest_per_key(reduce(DataFrame.unionByName, rows), key_cols, [*(version_cols or []), "batch"]).drop("batch")
+        table.replace(merged, touched, touched, partition_cols, key_cols)
     batch.unpersist()
 
 
+def fold_batches(spark: SparkSession, path: str, schema: T.StructType, key_cols: list[str],
+                 partition_cols: list[str]) -> None:
+    """Tidy a table that a stream adds to: its many small batches become part of the merged table.
+
+    For each key the row of the latest batch wins. The stream can go on meanwhile.
+    """
+    merge_into(spark, path, spark.createDataFrame([], schema), key_cols, partition_cols)
+
+
 def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[str],
                 partition_cols: list[str], schema: T.StructType) -> None:
     """Remove the rows whose key is in `keys`; absent keys do nothing.
 
     `keys` carries the partition columns too, so only the partitions that
-    could hold the keys are rewritten.
+    could hold the keys are rewritten. Their former contents are overwritten, so nothing
+    of the removed rows stays behind.
     """
-    raw = _read_raw(spark, path, schema)
-    if raw is None:
-        return
+    fold_batches(spark, path, schema, key_cols, partition_cols)
+    table = KeyedTable(spark, path)
     keys = materialize(keys.select(*key_cols, *partition_cols).distinct())
-    cond, parts = _touched_filter(keys, partition_cols)
-    if not parts:
+    touched = [p for p in table.parts_of(keys, partition_cols) if p in table.slots]
+    if not touched:
         return
-    old = raw.filter(cond)
-    hit = keys.select(*key_cols).withColumn("_hit", F.lit(True))
-    gone = F.col(DELETED) | F.coalesce(F.col("_hit"), F.lit(False))
-    kept = {*key_cols, *partition_cols, DELETED}
-    # A deleted row leaves its key alone behind; its contents go.
-    marked = _matching(old, hit, key_cols, "left").select(
-        *[F.col(c) if c in kept else F.when(~gone, F.col(c)).alias(c) for c in raw.columns if c != DELETED],
-        gone.alias(DELETED))
-    _write(materialize(marked.select(*raw.columns)), path, partition_cols, key_cols)
-
-
-def compact_batches(spark: SparkSession, source: str, target: str, schema: T.StructType,
-                    key_cols: list[str], partition_cols: list[str]) -> None:
-    """Fold a table written by per-batch appends into a fresh merged table at `target`.
-
-    For each key the row of the latest batch wins. The source is left as it
-    is; readers move to the target once it is written.
-    """
-    raw = _read_raw(spark, source, schema)
-    if raw is None:
-        return
-    full = T.StructType(_with_flag(schema).fields + [T.StructField("batch", T.LongType())])
-    rows = spark.read.option("basePath", source).schema(full).parquet(source)
-    latest = latest_per_key(rows, key_cols, ["batch"]).drop("batch")
-    _write(latest.filter(~F.col(DELETED)), target, partition_cols, key_cols)
+    gone = keys.select(*[F.col(c).alias(f"_key_{c}") for c in key_cols]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols]
+    left = table.merged_rows(schema, touched).join(gone, same, "left_anti").persist()
+    table.replace(left, touched, table.parts_of(left, partition_cols), partition_cols, key_cols)
+    left.unpersist()
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_cols]))
+    for part in touched:
+        for slot in {0, 1} - {KeyedTable(spark, path).slots.get(part)}:
+            nothing.write.mode("overwrite").parquet(f"{path}/merged/slot={slot}/{part}")

@@ -151,9 +151,51 @@ def test_batch_appends_replay_and_compact(spark):
     got = sorted(tuple(r) for r in ST.read_keyed(spark, f"{root}/t", schema)
                  .select("k", "v", "day").collect())
     assert got == [("x", 1, "20251201"), ("y", 2, "20251201"), ("z", 3, "20251202")]
-    ST.compact_batches(spark, f"{root}/t", f"{root}/c", schema, ["k"], ["day"])
-    assert sorted(tuple(r) for r in ST.read_keyed(spark, f"{root}/c", schema)
-                  .select("k", "v", "day").collect()) == got
+    ST.fold_batches(spark, f"{root}/t", schema, ["k"], ["day"])
+    ST.append_batch(b, f"{root}/t", ["day"], 1)          # replayed once more, after it was folded in
+    assert not ST.KeyedTable(spark, f"{root}/t").waiting
+    assert sorted(map(tuple, ST.read_keyed(spark, f"{root}/t", schema).collect())) == got
+    ST.append_batch(spark.createDataFrame([("x", 9, "20251201")], schema), f"{root}/t", ["day"], 2)
+    ST.merge_into(spark, f"{root}/t", spark.createDataFrame([("y", 8, "20251201")], schema), ["k"], ["day"])
+    assert sorted(map(tuple, ST.read_keyed(spark, f"{root}/t", schema).collect())) == \
+        [("x", 9, "20251201"), ("y", 8, "20251201"), ("z", 3, "20251202")]
+
+
+def test_killed_merge_leaves_the_old_table(spark, monkeypatch):
+    from quoteflow.operators import store as ST
+    path = f"{run_folder(spark, 'test_killed')}/t"
+    old = spark.range(50).selectExpr("id as k", "0 as v", "string(id % 3) as day")
+    new = old.where("day <> '2'").withColumn("v", F.lit(1))
+    ST.merge_into(spark, path, old, ["k"], ["day"])
+    before = rows_of_spark(ST.read_keyed(spark, path, old.schema))
+    reader = ST.read_keyed(spark, path, old.schema)
+
+    def killed(*_):
+        raise KeyboardInterrupt
+    # Everything is written but the manifest.
+    with monkeypatch.context() as m:
+        m.setattr(ST._Files, "replace", killed)
+        try:
+            ST.merge_into(spark, path, new, ["k"], ["day"])
+        except KeyboardInterrupt:
+            pass
+    assert rows_of_spark(ST.read_keyed(spark, path, old.schema)) == before
+    ST.merge_into(spark, path, new, ["k"], ["day"])
+    after = ST.read_keyed(spark, path, old.schema)
+    assert after.groupBy("day").agg(F.max("v")).orderBy("day").collect() == [("0", 1), ("1", 1), ("2", 0)]
+    # A reader that began before the merge still sees the old table.
+    assert rows_of_spark(reader) == before
+
+
+def test_unfinished_batch_is_not_read(spark):
+    from quoteflow.operators import store as ST
+    path = f"{run_folder(spark, 'test_unfinished')}/t"
+    rows = spark.createDataFrame([("x", "1")], "k string, day string")
+    ST.append_batch(rows, path, ["day"], 0)
+    # A batch whose writer was lost has files, but no mark of success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("day") \
+        .parquet(f"{path}/batches/batch=1")
+    assert ST.read_keyed(spark, path, rows.schema).count() == 1
 
 
 def test_repeated_purge_kline_merge_and_outbox_change_nothing(spark, small_dir):
@@ -202,8 +244,9 @@ def test_null_keys_merge_and_delete_once(spark):
     for _ in range(2):
         ST.delete_keys(spark, path, batch.where("pre_close IS NULL"), ["code", "pre_close"], ["day"], batch.schema)
     assert [r.pre_close for r in ST.read_keyed(spark, path, batch.schema).collect()] == [2]
-    stored = spark.read.parquet(path).where("pre_close IS NULL").collect()
-    assert all(r.value is None for r in stored)
+    # Nothing of the removed row is left in the files, old versions included.
+    files = spark.read.option("recursiveFileLookup", "true").parquet(f"{path}/merged")
+    assert files.where("pre_close IS NULL").count() == 0
 
 
 def test_sector_rows_are_those_of_the_sector_store(spark, small_dir):
