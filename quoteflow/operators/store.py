@@ -206,32 +206,48 @@ def latest_per_key(df: DataFrame, key_cols: list[str], version_cols: list[str] |
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _without(rows: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows whose key is not in `keys`; a null matches a null."""
+    keys = keys.select(*[F.col(c).alias(f"_key_{c}") for c in key_cols]).distinct()
+    return rows.join(keys, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols], "left_anti")
+
+
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
                partition_cols: list[str], version_cols: list[str] | None = None,
-               keep_existing: bool = False) -> None:
+               keep_existing: bool = False, gone: DataFrame | None = None) -> None:
     """Upsert `batch` into the keyed table at `path`, and fold in the batches of streams.
 
     A batch row replaces the stored row with the same key. With
     `version_cols`, the row with the greater version wins, so replaying an
     old batch cannot undo a newer one. With `keep_existing`, stored rows
     win and only new keys are added (an idempotent append, as for an outbox).
+    Stored rows with a key in `gone` (key and partition columns) are dropped in the same step.
     Partition columns must be functions of the key.
     """
     table = KeyedTable(spark, path)
     batch = latest_per_key(batch, key_cols, version_cols).persist()
     touched, rows = table.parts_of(batch, partition_cols), []
+    if gone is not None:
+        touched |= {p: v for p, v in table.parts_of(gone, partition_cols).items() if p in table.slots}
     if table.waiting:
         waiting = table.waiting_rows(batch.schema)
         touched |= table.parts_of(waiting, partition_cols)
         rows.append(waiting)
     if touched:
+        left, merged = touched, batch
         if not table.slots.keys().isdisjoint(touched):
             rows.append(table.merged_rows(batch.schema, touched).withColumn("batch", F.lit(NO_BATCH)))
-        merged = batch
         if rows:
-            rows.append(batch.withColumn("batch", F.lit(_FIRST if keep_existing else _LAST)))
-            merged = latest_per_key(reduce(DataFrame.unionByName, rows), key_cols, [*(version_cols or []), "batch"]).drop("batch")
-        table.replace(merged, touched, touched, partition_cols, key_cols)
+            stored = reduce(DataFrame.unionByName, rows)
+            if gone is not None:
+                stored = _without(stored, gone, key_cols)
+            new = batch.withColumn("batch", F.lit(_FIRST if keep_existing else _LAST))
+            merged = latest_per_key(stored.unionByName(new), key_cols, [*(version_cols or []), "batch"]).drop("batch")
+            if gone is not None:
+                merged = merged.persist()
+                left = table.parts_of(merged, partition_cols)
+        table.replace(merged, touched, left, partition_cols, key_cols)
+        merged.unpersist()
     batch.unpersist()
 
 
@@ -258,9 +274,7 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key_cols: list[
     touched = [p for p in table.parts_of(keys, partition_cols) if p in table.slots]
     if not touched:
         return
-    gone = keys.select(*[F.col(c).alias(f"_key_{c}") for c in key_cols]).distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols]
-    left = table.merged_rows(schema, touched).join(gone, same, "left_anti").persist()
+    left = _without(table.merged_rows(schema, touched), keys, key_cols).persist()
     table.replace(left, touched, table.parts_of(left, partition_cols), partition_cols, key_cols)
     left.unpersist()
     nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_cols]))

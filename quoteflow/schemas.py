@@ -66,3 +66,11 @@ KLINE_SCHEMA = T.StructType([
 ] + [T.StructField(c, PRICE) for c in ("pre_close", "open", "high", "low", "close")] + [
     T.StructField("vol", T.LongType()), T.StructField("amt", T.LongType()),
     T.StructField("avg_price", PRICE), T.StructField("updated_at", T.TimestampType())])
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("event_time", T.TimestampType()), T.StructField("name", T.StringType()),
+    T.StructField("increase", RATIO), T.StructField("price", PRICE), T.StructField("updown", PRICE),
+    T.StructField("vol_day", T.LongType()), T.StructField("amplitude", RATIO), T.StructField("pre_close", PRICE),
+    T.StructField("amt_day", T.LongType()), T.StructField("trade_time", T.LongType()),
+    T.StructField("source", T.StringType())])
