@@ -106,6 +106,8 @@ def test_each_exchange_has_its_own_clock(spark, tmp_path, lagging):
     ahead = "szse" if lagging == "sse" else "sse"
     batches = [[quote(10 * i + k, "000001" if topic == "szse" else "600001", 0, 50 * k, 10 + k, topic) for k in range(6)]
                for i, topic in enumerate((ahead, lagging))]
+    # The clock that a micro-batch goes by is that of the one before it.
+    batches.insert(1, [quote(7, batches[0][0][3], 0, 300, 10, ahead)])
     batches.append([quote(90 + i, "9", 9, 10**7, 5, topic) for i, topic in enumerate((ahead, lagging))])
     for rows in batches:
         spark.createDataFrame(rows, RAW_QUOTE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
@@ -115,5 +117,5 @@ def test_each_exchange_has_its_own_clock(spark, tmp_path, lagging):
         paths = QJ.JobPaths(f"{tmp_path}/{name}")
         QJ.start_minute_bar_table(source, paths, trigger={"availableNow": True}).awaitTermination(300)
         counts[name] = {r.code: r["count"] for r in QJ.read_bars(spark, paths.bars).where("code <> '9'").groupBy("code").count().collect()}
-    assert counts["own clocks"] == {"000001": 5, "600001": 5}
-    assert sum(counts["one clock"].values()) < 10
+    assert counts["own clocks"] == {batches[0][0][3]: 6, batches[2][0][3]: 5}
+    assert sum(counts["one clock"].values()) < 11
