@@ -24,18 +24,17 @@ def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
 
 def test_example_line(spark):
     # A made-up snapshot line, padded and with a full-width space in the name.
-    line = ("010 |000777\t|AB　C |316124 |4041900.93\t|12.78|12.88 |15.46|10.3\t|12.77|12.77"
-            "|T0 |11:19:36.550")
+    line = "010|003456 |XY　Z\t|  500|21000.75 |40.00|\t41.50|44.00 |38.00|43.00\t|43.00 |T1|13:05:07.250 "
     lines = spark.createDataFrame(
         [("szse-stock-20251201.txt", 1, line), ("szse-stock-20251201.txt", 2, ""),
          ("szse-stock-20251201.txt", 3, "010|1|2|3|4|5|6|7|8|9|10|11")],
         "file_name string, line_no int, line string")
     raw = ST.parse_snapshot_lines(lines).collect()
-    assert len(raw) == 1 and raw[0].symbol == "AB　C" and raw[0].total_value_traded == 4041900
-    assert raw[0].quote_time == 1764559176550
+    assert len(raw) == 1 and raw[0].symbol == "XY　Z" and raw[0].total_value_traded == 21000
+    assert raw[0].quote_time == 1764565507250
     m = ST.snapshot_file_metrics(lines).collect()[0]
     assert (m.updown, m.increase, m.amplitude, m.avg_price) == (
-        Decimal("-0.0100"), Decimal("0.00"), Decimal("0.40"), Decimal("12.79"))
+        Decimal("3.0000"), Decimal("0.08"), Decimal("0.15"), Decimal("42.00"))
     assert ST.quarantined_lines(lines).count() == 2
 
 
