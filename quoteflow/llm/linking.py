@@ -83,8 +83,12 @@ def work_cells(blocks: DataFrame, chunk_rows: int) -> DataFrame:
     Returns (node, component, i, j, side), side being 0 for chunk i, 1 for j.
     """
     sizes = blocks.groupBy("component").agg(F.count("*").alias("n"))
-    chunked = blocks.join(saved(sizes, "blocks"), "component") \
-        .withColumn("c", F.ceil(F.col("n") / chunk_rows).cast("int")) \
+    return deal(blocks.join(saved(sizes, "blocks"), "component"), chunk_rows)
+
+
+def deal(blocks: DataFrame, chunk_rows: int) -> DataFrame:
+    """The work cells of blocks that come with their size: rows (node, component, n)."""
+    chunked = blocks.withColumn("c", F.ceil(F.col("n") / chunk_rows).cast("int")) \
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("c")).cast("int"))
     return chunked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("c") - 1))).select(
         "node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),

@@ -307,6 +307,34 @@ def test_embedding_groups(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, *_ in rows[600:])
 
 
+def test_buckets_of_embeddings_stay_small():
+    """With ten times the vectors, each is still compared with few; pairs at the threshold share a bucket."""
+    rng, shares = np.random.default_rng(4), []
+    for n in (2000, 20_000):
+        vectors = rng.normal(size=(n, 64))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        hashes = embedding_dedup.hash_count(64, n)
+        keys = embedding_dedup.bucket_keys(vectors, np.zeros(n), hashes)
+        sizes = np.unique(keys, return_counts=True)[1]
+        shares.append((sizes * (sizes - 1)).sum() / (n * (n - 1)))
+        aside = rng.normal(size=(n, 64))
+        aside -= (aside * vectors).sum(1)[:, None] * vectors
+        near = 0.98 * vectors + (1 - 0.98 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+        assert (keys == embedding_dedup.bucket_keys(near, np.zeros(n), hashes)).any(1).mean() > 0.99
+    assert shares[1] <= shares[0] < 0.001
+
+
+def test_large_buckets_of_embeddings_count_each_link_once(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([np.ones((700, 16)) + rng.normal(size=(700, 16)) * 0.12, rng.normal(size=(100, 16))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (units @ units.T >= 0.98).sum(1) - 1
+    assert all(got[i] <= want[i] for i in got) and sum(got.values()) >= 0.999 * want.sum() > 100_000
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     path = run_folder(spark, "test_tokens")
