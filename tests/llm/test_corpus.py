@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -165,6 +166,50 @@ def test_revealing_words_are_generalised(spark):
     assert clean[0] == "the writer [TERM] at [EMAIL] said 0" and clean[10] == rows[4][1]
 
 
+def test_words_far_from_a_value_are_generalised_in_every_row(spark):
+    filler = "the writer said so " * 60
+    rows = [(None if i < 2 else 7, f"q@u.il wrote {i} {filler}quillon", None, None) for i in range(4)]
+    rows += [(10 + i, f"{filler}{i}", None, None) for i in range(20)]
+    rows += [(40, "quillon alone", None, None)]
+    clean = sorted(r.text for r in pii.sanitise(table(spark, rows), most_disclosed=0.7).collect())
+    want = [f"[EMAIL] [TERM] {i} {filler}[TERM]" for i in range(4)] + [r[1] for r in rows[4:]]
+    assert clean == sorted(want)
+
+
+def test_revealing_words_match_a_count_by_hand(spark):
+    rng, names = random.Random(3), ["anna", "bert", "cleo", "dora", "emil"]
+    texts = []
+    for i in range(150):
+        held = rng.sample(range(5), rng.choice([0, 0, 1, 2]))
+        words = [names[v] for v in held if rng.random() < 0.9] + rng.choices(["red", "green", "blue", "anna"], k=5)
+        texts.append(" ".join(rng.sample(words, len(words)) + [f"v{v}@x.org" for v in held]))
+    texts += texts[:10]
+    word = re.compile(r"(?<![^\W_])[^\W\d_]{3,}(?![^\W_])")
+    holds = [(set(re.findall(r"v\d@x\.org", t)), set(word.findall(t))) for t in texts]
+    total, want = len(texts), []
+    for text, (values, words) in zip(texts, holds):
+        hidden = set()
+        for v in values:
+            with_value = sum(v in a for a, _ in holds)
+            for w in words:
+                together, with_word = sum(v in a and w in b for a, b in holds), sum(w in b for _, b in holds)
+                if together >= 3 and math.log2(total * together / with_value / with_word) \
+                        >= 0.8 * math.log2(total / with_value):
+                    hidden.add(w)
+        taken = [m.span() for m in re.finditer(r"v\d@x\.org", text)]
+        want.append([m.span() for m in word.finditer(text) if m[0] in hidden
+                     and not any(a < m.end() and m.start() < b for a, b in taken)])
+    docs = table(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    got = {r.doc_id: [(s.start, s.end) for s in r.terms] for r in pii.find_personal_data(docs).collect()}
+    assert any(want) and got == dict(enumerate(want))
+
+
+def test_a_text_full_of_addresses(spark):
+    text = " ".join(f"10.{i % 200}.{i // 200 % 200}.{i % 7}" for i in range(100_000))
+    row, = pii.find_personal_data(table(spark, [(1, text, None, None)])).collect()
+    assert [(s.start, s.end) for s in row.base] == [m.span() for m in re.finditer(r"\S+", text)]
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(1).integers(0, 50, 3000)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(ids, 6).to_bytes())
