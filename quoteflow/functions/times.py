@@ -7,6 +7,8 @@ results never depend on the Spark session's time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,6 +79,12 @@ def local_clock_ms(hhmm: str) -> int:
     return int(round((h * 3600 + m * 60 + s) * 1000))
 
 
+def local_days_ms(start: str, end: str) -> tuple[int, int]:
+    """First and last epoch millisecond of the local days from `start` to `end` (yyyy-MM-dd), both included."""
+    first, last = [dt.date.fromisoformat(day).toordinal() - dt.date(1970, 1, 1).toordinal() for day in (start, end)]
+    return first * DAY_MS - LOCAL_OFFSET_MS, (last + 1) * DAY_MS - LOCAL_OFFSET_MS - 1
+
+
 def session_bounds(date_col, open_hhmm: str = "09:30", close_hhmm: str = "15:00"):
     """The session's open and close instants on a local date."""
     day_ms = F.unix_date(_col(date_col)).cast("long") * F.lit(DAY_MS) - F.lit(LOCAL_OFFSET_MS)

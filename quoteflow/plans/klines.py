@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteflow.functions.times import local_days_ms
 from quoteflow.operators import klines as K
+from quoteflow.operators.bars import stock_minute_bars
+from quoteflow.operators.clean import clean_ticks
 from quoteflow.plans import quotes as Q
 from quoteflow.plans.sqltext import ratio_sql
 from quoteflow.schemas import KLINE_COLUMNS
-from quoteflow.sources.tables import read_calendar
+from quoteflow.sources.tables import read_calendar, read_quote_ticks
 
 
 def stock_day_klines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,10 @@ def index_klines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_history_job(spark: SparkSession, data_dir: str, start: str = "2025-12-01",
                        end: str = "2025-12-31") -> DataFrame:
-    return K.period_history(stock_day_klines(spark, data_dir), start, end).drop("open", "pre_close")
+    """High, low, volume and amount of each stock from `start` to `end`; other days' quotes are not read."""
+    quotes = read_quote_ticks(spark, data_dir).where(F.col("quote_time").between(*local_days_ms(start, end)))
+    day = K.day_klines(stock_minute_bars(clean_ticks(quotes, "stock")), read_calendar(spark, data_dir))
+    return K.period_history(day, start, end).drop("open", "pre_close")
 
 
 def period_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:

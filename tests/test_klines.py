@@ -28,6 +28,15 @@ def test_matches_sql_statement(spark, small_dir, odd_dir, job, sql):
         assert_same(job(spark, d), duck(d), sql)
 
 
+def test_history_reads_its_days_only(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)      # shows the scan's filters in full
+    plan = PK.period_history_job(spark, small_dir, "2025-12-02", "2025-12-03")._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    first = int(dt.datetime(2025, 12, 2, tzinfo=dt.timezone(dt.timedelta(hours=8))).timestamp()) * 1000
+    assert f"GreaterThanOrEqual(quote_time,{first})" in plan
+    assert f"LessThanOrEqual(quote_time,{first + 2 * 86_400_000 - 1})" in plan
+
+
 def test_week_example(spark):
     mon, tue = dt.date(2025, 12, 1), dt.date(2025, 12, 2)
     t = dt.datetime(2025, 12, 1, 7)
