@@ -15,6 +15,7 @@ from quoteflow.operators.clean import clean_ticks
 from quoteflow.schemas import RAW_QUOTE
 from quoteflow.session import run_folder
 from quoteflow.streaming import quote_jobs as QJ
+from quoteflow.streaming.batches import start_batches
 from tests.oracle import rows_of_spark
 
 OPEN = dt.datetime(2025, 12, 1, 2, tzinfo=dt.timezone.utc)         # 10:00 local time
@@ -119,3 +120,22 @@ def test_each_exchange_has_its_own_clock(spark, tmp_path, lagging):
         counts[name] = {r.code: r["count"] for r in QJ.read_bars(spark, paths.bars).where("code <> '9'").groupBy("code").count().collect()}
     assert counts["own clocks"] == {batches[0][0][3]: 6, batches[2][0][3]: 5}
     assert sum(counts["one clock"].values()) < 11
+
+
+def test_small_batches_run_few_tasks(spark, tmp_path):
+    """Neither the state of a stream nor the queries of its handler take as many tasks as there are shuffle partitions."""
+    spark.range(100).write.parquet(f"{tmp_path}/feed")
+    counts = spark.readStream.schema("id long").parquet(f"{tmp_path}/feed").groupBy("id").count()
+    seen, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def handler(batch, _):
+        seen.append((batch.rdd.getNumPartitions(), batch.groupBy("count").count().rdd.getNumPartitions(), batch.count()))
+
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        out = counts.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/checkpoint")
+        start_batches(out.trigger(availableNow=True), handler, spark).awaitTermination(120)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [(spark.sparkContext.defaultParallelism, 1, 100)]
