@@ -71,19 +71,22 @@ def minute_bars(ticks: DataFrame, width: str = "60 seconds") -> DataFrame:
     return cumulative_to_delta(bars).select(*BAR_COLUMNS)
 
 
-def snapshots(ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
-    """Latest quote per code and window; interval volume and amount are 0."""
-    bars = bar_from_latest(latest_for_bars(ticks, width))
+def snapshots(ticks: DataFrame, width: str | None = "5 seconds") -> DataFrame:
+    """Latest quote per code and window; interval volume and amount are 0.
+
+    Without a width, `ticks` are the latest of their windows already.
+    """
+    bars = bar_from_latest(latest_for_bars(ticks, width) if width else ticks)
     return (bars.withColumn("vol", F.lit(0).cast("long")).withColumn("amt", F.lit(0).cast("long"))
             .select(*BAR_COLUMNS))
 
 
-def stock_snapshots(stock_ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
+def stock_snapshots(stock_ticks: DataFrame, width: str | None = "5 seconds") -> DataFrame:
     """Five-second stock snapshots."""
     return snapshots(stock_ticks, width)
 
 
-def index_snapshots(index_ticks: DataFrame, width: str = "5 seconds") -> DataFrame:
+def index_snapshots(index_ticks: DataFrame, width: str | None = "5 seconds") -> DataFrame:
     """Five-second index snapshots."""
     return snapshots(index_ticks, width)
 

@@ -18,16 +18,20 @@ def row_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
 
 
-def snapshot_rows(snapshots: DataFrame, store: str, time_key: str = "formatted") -> DataFrame:
-    """Key each snapshot by code and time, with the snapshot as JSON.
+def snapshot_key(time_key: str = "formatted") -> F.Column:
+    """A snapshot's code followed by the 14-digit local yyyyMMddHHmmss of its event time.
 
-    The key is the code followed by the 14-digit local yyyyMMddHHmmss of the
-    snapshot's event time; `time_key='epoch'` uses epoch milliseconds instead.
+    `time_key='epoch'` uses epoch milliseconds instead.
     """
     t = (trade_time("event_time").cast("string") if time_key == "formatted"
          else F.unix_millis("event_time").cast("string"))
-    return snapshots.select(F.lit(store).alias("store"), F.concat(F.col("code"), t)
-                            .alias("row_key"), row_json(snapshots).alias("payload"))
+    return F.concat(F.col("code"), t)
+
+
+def snapshot_rows(snapshots: DataFrame, store: str, time_key: str = "formatted") -> DataFrame:
+    """Key each snapshot by code and time (see `snapshot_key`), with the snapshot as JSON."""
+    return snapshots.select(F.lit(store).alias("store"), snapshot_key(time_key).alias("row_key"),
+                            row_json(snapshots).alias("payload"))
 
 
 def route_by_exchange(bars: DataFrame, subject: str) -> F.Column:

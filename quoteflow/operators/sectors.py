@@ -54,9 +54,12 @@ def join_sector_members(bars: DataFrame, members: DataFrame, market: str = "ss")
     Membership grows with the number of days, so it is not broadcast by
     hint; adaptive execution broadcasts it only when its measured size is
     small, and otherwise joins on (code, trade_date), the key the bars are
-    already partitioned by.
+    already partitioned by. The members' codes alone are as many as there are listed
+    stocks; they are broadcast, so the bars of all other stocks are not shuffled.
     """
-    return bars.join(weighting_members(members, market), ["code", "trade_date"], "inner")
+    weighting = weighting_members(members, market)
+    codes = members.filter(F.col("sec_abbr") == market).select(F.col("sec_code").alias("code")).distinct()
+    return bars.join(F.broadcast(codes), "code", "left_semi").join(weighting, ["code", "trade_date"], "inner")
 
 
 def sector_market_value(bars: DataFrame, members: DataFrame, market: str = "ss") -> DataFrame:

@@ -18,13 +18,17 @@ def ticks(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFr
     return clean_ticks(read_quote_ticks(spark, data_dir), kind)
 
 
-def thinned_ticks(spark: SparkSession, data_dir: str, width: str) -> DataFrame:
+def thinned_ticks(spark: SparkSession, data_dir: str, width: str, by_day: bool = False) -> DataFrame:
     """The latest tick per kind, code and window, computed once.
 
     Bars and change metrics of that width, or of a multiple of it, are the same
     from these ticks as from all, so a job with several outputs scans the feed once.
+    With `by_day` the ticks of a day lie in few partitions, ready to be written to a folder for each day.
     """
-    return materialize(B.latest_per_window(ticks(spark, data_dir).select("kind", *B.BAR_INPUT), width))
+    found = ticks(spark, data_dir).select("kind", *B.BAR_INPUT)
+    if by_day:
+        found = found.repartitionByRange("trade_date", "code")
+    return materialize(B.latest_per_window(found, width))
 
 
 def clean_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:

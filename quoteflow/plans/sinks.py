@@ -6,6 +6,8 @@ returns what a reader of that store sees.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,16 +29,23 @@ from quoteflow.sources.tables import read_calendar, read_quote_ticks, read_secto
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed JSON rows of every stock, index and sector 5 s snapshot."""
-    ticks = Q.thinned_ticks(spark, data_dir, "5 seconds")
+def _all_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every 5 s snapshot of stocks, indices and sectors, by the name of its store."""
+    ticks = Q.thinned_ticks(spark, data_dir, "5 seconds", by_day=True)
     stock = filter_stocks(ticks)
-    snapshots = B.stock_snapshots(stock)
+    snapshots = B.stock_snapshots(stock, None)
     sector = S.sector_snapshots(snapshots, B.stock_minute_bars(stock), read_sector_members(spark, data_dir),
                                 read_calendar(spark, data_dir))
-    return (PB.snapshot_rows(snapshots, "stock_store")
-            .unionByName(PB.snapshot_rows(B.index_snapshots(filter_indices(ticks)), "index_store"))
-            .unionByName(PB.snapshot_rows(sector, "sector_store")))
+    return {"stock_store": snapshots, "index_store": B.index_snapshots(filter_indices(ticks), None), "sector_store": sector}
+
+
+def _keyed(snapshots: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [PB.snapshot_rows(rows, store) for store, rows in snapshots.items()])
+
+
+def snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed JSON rows of every stock, index and sector 5 s snapshot."""
+    return _keyed(_all_snapshots(spark, data_dir))
 
 
 def sector_snapshot_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +65,19 @@ def upsert_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the store's content is returned."""
     root = run_folder(spark, "upsert_snapshots")
     path, staged = f"{root}/snapshots", f"{root}/rows"
-    # Staged by day, so that each batch reads its own day only.
-    snapshot_rows_job(spark, data_dir).withColumn("day", SS.key_day()) \
-        .repartitionByRange("day", "row_key").write.partitionBy("day").parquet(staged)
-    rows = spark.read.schema(SS.SCHEMA).parquet(staged)
-    for (day,) in rows.select("day").distinct().orderBy("day").collect():
-        SS.upsert_snapshots(spark, path, rows.filter(F.col("day") == day))
+    # Staged by day, so that each batch reads its own day only, and as columns, which are much shorter than JSON.
+    snapshots = _all_snapshots(spark, data_dir)
+    for store, rows in snapshots.items():
+        rows = rows.withColumn("day", SS.key_day(PB.snapshot_key()))
+        # Only sectors are computed code by code; the others come day by day.
+        (rows.hint("rebalance", "day") if store == "sector_store" else rows) \
+            .write.partitionBy("day").option("compression", "zstd").parquet(f"{staged}/{store}")
+    stored = {store: spark.read.schema(T.StructType([*rows.schema, T.StructField("day", T.StringType())]))
+              .parquet(f"{staged}/{store}") for store, rows in snapshots.items()}
+    days = reduce(DataFrame.union, [rows.select("day") for rows in stored.values()]).distinct().orderBy("day")
+    for (day,) in days.collect():
+        SS.upsert_snapshots(spark, path, _keyed({store: rows.filter(F.col("day") == day).drop("day")
+                                                 for store, rows in stored.items()}))
     return SS.read_store(spark, path)
 
 
