@@ -270,3 +270,19 @@ def test_empty_partition_value_merges_once(spark):
     for v in (1, 2):
         ST.merge_into(spark, path, batch.withColumn("v", F.lit(v)), ["k"], ["day"])
     assert sorted(r[:2] for r in ST.read_keyed(spark, path, batch.schema).collect()) == [("a", 2), ("b", 2)]
+
+
+def test_new_rows_are_shuffled_once_on_their_way_to_files(spark, monkeypatch):
+    """An outbox's texts are long, so a merge into an empty table moves them once."""
+    from quoteflow.operators import store as ST
+    plans, write = [], ST.KeyedTable.replace
+
+    def watched(table, rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(table, rows, *rest)
+    monkeypatch.setattr(ST.KeyedTable, "replace", watched)
+    batch = spark.createDataFrame([("a", "text", "d"), ("a", "text", "d")], "k string, body string, day string")
+    path = f"{run_folder(spark, 'test_shuffled_once')}/t"
+    ST.merge_into(spark, path, batch, ["k"], ["day"], keep_existing=True)
+    assert ST.read_keyed(spark, path, batch.schema).count() == 1
+    assert plans[0].count("RepartitionByExpression") == 1 and "Aggregate" not in plans[0]
