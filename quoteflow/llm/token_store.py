@@ -9,6 +9,8 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ END_ID = 2
 SHARD_TOKENS = 4_000_000
 # Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 700_000
+# Texts that are split and encoded together.
+TEXTS_AT_ONCE = 2500
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -63,7 +67,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, tokenizer, text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # Unlike encode(), this doesn't keep track of where each token stands in the text.
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _cut(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         data = ids.tobytes()
@@ -101,22 +106,35 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; null counts as empty."""
-        out, known = [], self.known
-        for i in range(0, len(texts), 500):
-            split = [_words(text or "") for text in texts[i:i + 500]]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            if new := set().union(*split).difference(known):
-                self._learn(new)
-            out += [b"".join(map(known.__getitem__, words)) for words in split]
+        out = []
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [text or "" for text in texts[i:i + TEXTS_AT_ONCE]]
+            alone = [k for k, text in enumerate(some) if _NOT_SPACE.search(text)]
+            ids = {k: self._ids(self.plain, some[k]).tobytes() for k in alone}
+            for k in alone:
+                some[k] = ""
+            out += [ids.get(k, found) for k, found in enumerate(self._encode_words(some))]
         return out
 
-
-def _words(text: str) -> list[str]:
-    """Words of a text between white space, lower-cased where that doesn't depend on neighbours."""
-    if _NOT_SPACE.search(text):
-        return [text]
-    return (text if "\u03a3" in text else text.lower()).split()
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        """Look up each distinct word of the texts once, and copy its ids to wherever it stands."""
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        # What a capital sigma becomes depends on its neighbours in Python, and not in the tokenizer.
+        words = [w if "\u03a3" in w else w.lower() for w in coded.dictionary.to_numpy(zero_copy_only=False)]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        if new := set(words).difference(self.known):
+            self._learn(new)
+        found = [self.known[w] for w in words]
+        lengths = np.array([len(x) // 4 for x in found], np.int64)
+        starts, place = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+        copied = lengths[place]
+        ends = np.concatenate(([0], np.cumsum(copied)))
+        at = np.repeat(starts[place] - ends[:-1], copied) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(found), "<u4")[at].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * 4).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=1)

@@ -9,6 +9,11 @@ _HEADER = np.dtype([("length", "<u8"), ("planes", "<u8")])
 _STRIDE = 512
 
 
+def _narrowest(bits: int) -> type:
+    """The smallest type that holds ids of so many bits: less memory to move for each plane."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Bit-planes from the highest bit down. After each plane the ids are
     parted, those with a 0 first, so the occurrences of an id end up together.
@@ -24,11 +29,12 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> "WaveletMatrix":
-        ids, planes = np.asarray(ids, np.uint32), []
+        kind = _narrowest(bits)
+        ids, planes = np.asarray(ids).astype(kind), []
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> np.uint32(bit)) & np.uint32(1) != 0
+            ones = (ids & kind(1 << bit)).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate((np.compress(~ones, ids), np.compress(ones, ids)))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -91,11 +97,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids, undoing the partings from the last plane up."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = _narrowest(len(self.planes))
+        ids = np.zeros(self.length, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[:self.zeros[level]]
-            above[ones] = ids[self.zeros[level]:] | np.uint32(1 << len(self.planes) - 1 - level)
+            if self.zeros[level]:
+                np.place(above, ~ones, ids[:self.zeros[level]])
+            if self.zeros[level] < self.length:
+                np.place(above, ones, ids[self.zeros[level]:] | kind(1 << len(self.planes) - 1 - level))
             ids = above
-        return ids
+        return ids.astype(np.uint32)

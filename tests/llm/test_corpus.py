@@ -234,6 +234,33 @@ def test_token_files(spark, corpus):
     assert sorted(map(tuple, token_store.read_token_files(spark, path).collect())) == want
 
 
+def test_token_encoder_looks_up_each_word_once():
+    from tokenizers import Tokenizer
+
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    texts = [" So it\tGOES, so\u3000it goes.\n" * 200, None, "", "  ", "\u039f\u03a3 \u03bf\u03c3 \u0130t", "so\x85it so\x1cit", "x" * 50]
+    encoder = token_store.WordEncoder(token_store.read_tokenizer())
+    encoder.encode(texts)
+    encoder.known = Counted(encoder.known)
+    got = encoder.encode(texts)
+    plain = Tokenizer.from_str(token_store.read_tokenizer())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder.known.looked_up < 20
+
+
+def test_wavelet_matrix_of_wide_and_narrow_ids():
+    for bits in (1, 16, 17, 20):
+        for ids in ([], [0, 0], [(1 << bits) - 1] * 3, [i * 7919 % (1 << bits) for i in range(5000)]):
+            stored = WaveletMatrix.from_bytes(WaveletMatrix.build(np.array(ids, np.uint32), bits).to_bytes())
+            assert stored.decode().tolist() == ids
+
+
 def test_byte_bpe_round_trip(corpus):
     import tiktoken
     rows, docs = corpus
